@@ -29,8 +29,9 @@ def contains_pattern(term: Column) -> Column:
 
 
 def trigrams(col: Column) -> Column:
-    """Distinct 3-character substrings of a string (empty for shorter)."""
+    """Distinct 3-character substrings of a string (the whole string when it
+    is shorter)."""
     n = F.length(col)
     return F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-        lambda i: F.substring(col, i, 3)).alias("grams")).alias("grams")
+        lambda i: F.substr(col, i, F.lit(3))))

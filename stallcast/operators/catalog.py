@@ -108,3 +108,53 @@ def match_login_emails(web_session: DataFrame, shopper: DataFrame) -> DataFrame:
     return (typed.join(registered, "email")
             .select("session_id", "email", F.col("_best.customer_id").alias("customer_id"),
                     F.col("_best.name").alias("name")))
+
+
+# Reference SQL (DuckDB), used by the tests to check the plans above.
+
+PRODUCT_CATALOG_SQL = """
+SELECT p.product_id, p.name, p.current_price, m.name AS vendor
+FROM product p JOIN merchant m ON p.vendor_id = m.vendor_id"""
+
+VENDOR_DIRECTORY_SQL = "SELECT vendor_id, name, profile_info FROM merchant"
+
+UPCOMING_MARKETS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY market_date, market_id) AS INTEGER) AS position,
+       market_id, market_date, location, weather, is_event
+FROM market_day WHERE market_date >= DATE '2026-07-01'"""
+
+UNSOLD_PRODUCTS_SQL = """
+SELECT p.product_id, p.vendor_id, m.name AS vendor, p.name, p.current_price
+FROM product p LEFT JOIN merchant m ON p.vendor_id = m.vendor_id
+WHERE NOT EXISTS (SELECT 1 FROM order_line l WHERE l.product_id = p.product_id)"""
+
+NEXT_MARKET_PER_SESSION_SQL = """
+WITH r AS (
+  SELECT session_id, CAST(checkout_at AT TIME ZONE 'UTC' AS DATE) AS request_date
+  FROM web_session WHERE checkout_at IS NOT NULL),
+nm AS (
+  SELECT r.session_id, r.request_date, min(m.market_date) AS market_date
+  FROM r LEFT JOIN market_day m ON m.market_date >= r.request_date
+  GROUP BY 1, 2)
+SELECT nm.session_id, nm.request_date,
+       (SELECT min(m2.market_id) FROM market_day m2 WHERE m2.market_date = nm.market_date)
+         AS market_id,
+       nm.market_date
+FROM nm"""
+
+SCORING_GRID_SQL = """
+SELECT p.product_id, p.vendor_id, p.name, p.current_price, m.market_id, m.market_date,
+       m.weather, m.is_event, m.location
+FROM product p CROSS JOIN market_day m WHERE m.market_date >= DATE '2026-07-01'"""
+
+MATCH_LOGIN_EMAILS_SQL = r"""
+WITH typed AS (
+  SELECT session_id,
+         lower(regexp_replace(login_email,
+               '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g')) AS email
+  FROM web_session WHERE login_email IS NOT NULL),
+reg AS (
+  SELECT lower(email) AS email, min(customer_id) AS customer_id
+  FROM shopper WHERE email IS NOT NULL GROUP BY 1)
+SELECT t.session_id, t.email, r.customer_id, s.name
+FROM typed t JOIN reg r USING (email) JOIN shopper s ON s.customer_id = r.customer_id"""

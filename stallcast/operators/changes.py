@@ -137,3 +137,71 @@ def delete_products(changes: DataFrame, product: DataFrame, order_line: DataFram
 def remaining_products(product: DataFrame, delete_outcomes: DataFrame) -> DataFrame:
     gone = delete_outcomes.where(F.col("outcome") == "deleted").select("product_id").distinct()
     return product.join(gone, "product_id", "left_anti")
+
+
+# Reference SQL (DuckDB), used by the tests.  Prices are checked as text and
+# rounded with decimal arithmetic.
+
+PARSED_CHANGES_SQL = r"""
+parsed AS (
+  SELECT DISTINCT seq, op, vendor_id, product_id, name, price,
+         CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+              THEN round(CAST(trim(price, ' ') AS DECIMAL(38,10)), 2) END AS amount
+  FROM catalog_change),
+changes AS (
+  SELECT *, COALESCE(amount > 0 AND amount <= 999999.99, false) AS valid_price FROM parsed)"""
+
+UPDATE_PRICES_SQL = f"""
+WITH {PARSED_CHANGES_SQL},
+last AS (
+  SELECT product_id, vendor_id, arg_max(amount, seq) AS amount
+  FROM changes WHERE op = 'update' AND valid_price GROUP BY 1, 2)
+SELECT p.product_id, p.vendor_id, p.name,
+       CAST(COALESCE(l.amount, p.current_price) AS DECIMAL(8,2)) AS current_price,
+       l.amount IS NOT NULL AS updated
+FROM product p LEFT JOIN last l ON l.product_id = p.product_id AND l.vendor_id = p.vendor_id"""
+
+CHANGE_HISTORY_SQL = f"""
+{PARSED_CHANGES_SQL},
+ud AS (
+  SELECT c.*, COALESCE(p.vendor_id = c.vendor_id, false) AS matches,
+         EXISTS (SELECT 1 FROM order_line l WHERE l.product_id = c.product_id) AS sold
+  FROM changes c LEFT JOIN product p ON p.product_id = c.product_id
+  WHERE c.op IN ('update', 'delete')),
+gone AS (
+  SELECT product_id, min(seq) AS deleted_at FROM ud
+  WHERE op = 'delete' AND matches AND NOT sold GROUP BY 1),
+decided AS (
+  SELECT ud.*, g.deleted_at,
+         CASE WHEN op = 'update' THEN
+                CASE WHEN NOT valid_price THEN 'rejected'
+                     WHEN matches AND (deleted_at IS NULL OR seq < deleted_at) THEN 'applied'
+                     ELSE 'no_match' END
+              ELSE
+                CASE WHEN NOT matches OR seq > deleted_at THEN 'no_match'
+                     WHEN sold THEN 'rejected' ELSE 'applied' END
+         END AS outcome
+  FROM ud LEFT JOIN gone g USING (product_id))"""
+
+DELETE_PRODUCTS_SQL = f"""
+WITH {CHANGE_HISTORY_SQL}
+SELECT seq, product_id, vendor_id,
+       CASE outcome WHEN 'applied' THEN 'deleted' WHEN 'rejected' THEN 'sold' ELSE 'no_match' END
+         AS outcome
+FROM decided WHERE op = 'delete'"""
+
+CATALOG_CHANGE_OUTCOMES_SQL = f"""
+WITH {CHANGE_HISTORY_SQL},
+adds AS (
+  SELECT seq, op,
+         CASE WHEN vendor_id NOT IN (SELECT vendor_id FROM merchant) THEN 'unknown_vendor'
+              WHEN name IS NULL OR length(name) > 100 THEN 'bad_name'
+              WHEN NOT valid_price THEN 'bad_price' END AS reason
+  FROM changes WHERE op = 'add')
+SELECT seq, op, CASE WHEN reason IS NULL THEN 'applied' ELSE 'rejected' END AS outcome, reason
+FROM adds
+UNION ALL
+SELECT seq, op, outcome,
+       CASE WHEN op = 'update' AND outcome = 'rejected' THEN 'bad_price'
+            WHEN op = 'delete' AND outcome = 'rejected' THEN 'sold' END
+FROM decided"""

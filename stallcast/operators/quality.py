@@ -131,3 +131,57 @@ def audit_counts(details: DataFrame) -> DataFrame:
     duplicated key values for key rules."""
     return (details.groupBy("table_name", "rule")
             .agg(F.count(F.lit(1)).alias("violations")))
+
+
+# Reference SQL (DuckDB), generated from the declared rules and used by the
+# tests.
+
+def _key_text_sql(table: str) -> str:
+    cols = PRIMARY_KEYS[table]
+    if len(cols) == 1:
+        return f"COALESCE(CAST({cols[0]} AS VARCHAR), '')"
+    return "concat_ws(':', " + ", ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in cols) + ")"
+
+
+def _row_rules_sql() -> str:
+    parts = []
+    for table in PRIMARY_KEYS:
+        key = _key_text_sql(table)
+        rules = [(f"{c}_not_null", f"{c} IS NULL") for c in NOT_NULL[table]]
+        rules += [(f"{c}_too_long", f"length({c}) > {n}") for c, n in MAX_LENGTH[table]]
+        rules += [(f"{c}_not_positive", f"{c} <= 0") for c in POSITIVE[table]]
+        for rule, cond in rules:
+            parts.append(f"SELECT DISTINCT '{table}' AS table_name, '{rule}' AS rule, "
+                         f"{key} AS row_key FROM {table} WHERE {cond}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicate_keys_sql() -> str:
+    parts = []
+    for table, keys in UNIQUE_KEYS.items():
+        for key in keys:
+            value = ("CAST(" + key[0] + " AS VARCHAR)" if len(key) == 1 else
+                     "concat_ws(':', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in key) + ")")
+            present = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_columns, {value} AS key_value, "
+                f"CAST(SUM(c) AS BIGINT) AS rows, COUNT(*) AS distinct_rows "
+                f"FROM (SELECT *, COUNT(*) AS c FROM {table} GROUP BY ALL) WHERE {present} "
+                f"GROUP BY ALL HAVING SUM(c) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _orphans_sql() -> str:
+    parts = []
+    for child, column, parent, key in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT DISTINCT '{child}' AS table_name, '{column}' AS \"column\", "
+            f"{_key_text_sql(child)} AS row_key, {column} AS missing_value FROM {child} "
+            f"WHERE {column} IS NOT NULL AND {column} NOT IN "
+            f"(SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)")
+    return "\nUNION ALL\n".join(parts)
+
+
+ROW_RULE_VIOLATIONS_SQL = _row_rules_sql()
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
+ORPHAN_REFERENCES_SQL = _orphans_sql()

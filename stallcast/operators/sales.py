@@ -165,3 +165,72 @@ def revenue_reconciliation(lines: DataFrame, product: DataFrame, merchant: DataF
             .select("source", "units", "revenue",
                     ((F.col("units") == F.col("_u")) & (F.col("revenue") == F.col("_r")))
                     .alias("agrees")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names),
+# used by the tests to check the Spark plans above.
+
+VALID_LINES_SQL = """
+valid AS (
+  SELECT l.order_id, h.market_id, l.product_id, l.qty, l.qty * l.purchase_price AS revenue
+  FROM (SELECT DISTINCT item_no, order_id, product_id, purchase_price, qty
+        FROM order_line WHERE qty > 0) l
+  JOIN (SELECT DISTINCT order_id, market_id FROM order_header) h USING (order_id)
+  WHERE l.product_id IN (SELECT product_id FROM product))"""
+
+BEST_SELLER_GROUPS_SQL = """
+groups AS (
+  SELECT p.name AS product, m.name AS vendor, CAST(SUM(v.qty) AS BIGINT) AS units_sold,
+         CAST(SUM(v.revenue) AS DECIMAL(29,2)) AS revenue
+  FROM valid v JOIN product p USING (product_id) JOIN merchant m ON p.vendor_id = m.vendor_id
+  GROUP BY 1, 2)"""
+
+BEST_SELLERS_RANKED_SQL = f"""
+WITH {VALID_LINES_SQL}, {BEST_SELLER_GROUPS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC, product, vendor) AS INTEGER) AS position,
+       product, vendor, units_sold, revenue
+FROM groups"""
+
+BEST_SELLERS_SQL = f"SELECT * FROM ({BEST_SELLERS_RANKED_SQL}) WHERE position <= 10"
+
+REVENUE_BY_WEATHER_SQL = f"""
+WITH {VALID_LINES_SQL},
+w AS (
+  SELECT m.weather, COUNT(DISTINCT v.order_id) AS orders, CAST(SUM(v.qty) AS BIGINT) AS units,
+         CAST(SUM(v.revenue) AS DECIMAL(29,2)) AS revenue, COUNT(*) AS n,
+         CAST(SUM(v.revenue) * 100 AS HUGEINT) AS cents
+  FROM valid v JOIN market_day m USING (market_id)
+  GROUP BY m.weather)
+SELECT weather, orders, units, revenue,
+       CAST(CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(29,0)) * 0.01
+            AS DECIMAL(29,2)) AS avg_line_value
+FROM w"""
+
+VENDOR_LEADERBOARD_SQL = f"""
+WITH {VALID_LINES_SQL},
+g AS (
+  SELECT m.name AS vendor, COUNT(DISTINCT v.product_id) AS product_count,
+         CAST(SUM(v.qty) AS BIGINT) AS units_sold, CAST(SUM(v.revenue) AS DECIMAL(29,2)) AS revenue
+  FROM valid v JOIN product p USING (product_id) JOIN merchant m ON p.vendor_id = m.vendor_id
+  GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, vendor) AS INTEGER) AS position, *
+FROM g"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH {VALID_LINES_SQL},
+owned AS (
+  SELECT v.* FROM valid v JOIN product p USING (product_id)
+  WHERE p.vendor_id IN (SELECT vendor_id FROM merchant)),
+{BEST_SELLER_GROUPS_SQL},
+totals AS (
+  SELECT 'lines' AS source, SUM(qty) AS units, SUM(revenue) AS revenue FROM owned
+  UNION ALL SELECT 'best_sellers_all', SUM(units_sold), SUM(revenue) FROM groups
+  UNION ALL SELECT 'weather', SUM(qty), SUM(revenue)
+            FROM owned LEFT JOIN market_day USING (market_id)
+  UNION ALL SELECT 'vendors', SUM(units_sold), SUM(revenue) FROM groups)
+SELECT source, CAST(COALESCE(units, 0) AS BIGINT) AS units,
+       CAST(COALESCE(revenue, 0) AS DECIMAL(29,2)) AS revenue,
+       COALESCE(units, 0) = (SELECT COALESCE(units, 0) FROM totals WHERE source = 'lines')
+       AND COALESCE(revenue, 0) = (SELECT COALESCE(revenue, 0) FROM totals WHERE source = 'lines')
+         AS agrees
+FROM totals"""
