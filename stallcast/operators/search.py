@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.joins import broadcast_if_small
+from ..session import ship_package
 from ..functions.text import contains_pattern, trigrams
 
 MIN_FRAGMENT = 3
@@ -73,6 +74,7 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     ``terms`` holds distinct ``term`` values; ``catalog`` product_id, name,
     vendor (and any other columns, carried through).
     """
+    ship_package(terms.sparkSession)
     terms = (terms.where(F.col("term").isNotNull())
              .withColumn("_frag", F.lower(required_fragment(F.col("term"))))
              .withColumn("_pattern", contains_pattern(F.col("term"))))
