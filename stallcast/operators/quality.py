@@ -6,7 +6,8 @@ orphan references.  Each check is one scan plus at most one aggregation;
 reference checks first find the *missing values* (distinct child values
 that the parent lacks) and only then go back to the child rows, so a hot
 foreign-key value is collapsed map-side instead of being shuffled row by
-row.
+row; adaptive execution broadcasts the missing set once its measured size
+is known to be small.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..sources.schemas import (FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, POSITIVE,
                                PRIMARY_KEYS, UNIQUE_KEYS)
 
@@ -92,7 +92,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         c = tables[child]
-        missing = broadcast_if_small(missing_values(c, column, tables[parent], parent_key))
+        missing = missing_values(c, column, tables[parent], parent_key)
         parts.append(c.join(missing, c[column] == missing["_v"], "left_semi")
                      .select(F.lit(child).alias("table_name"), F.lit(column).alias("column"),
                              row_key(child).alias("row_key"),
@@ -117,7 +117,7 @@ def audit_details(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         c = tables[child]
-        missing = broadcast_if_small(missing_values(c, column, tables[parent], parent_key))
+        missing = missing_values(c, column, tables[parent], parent_key)
         parts.append(c.join(missing, c[column] == missing["_v"], "left_semi")
                      .select(F.lit(child).alias("table_name"),
                              F.lit(f"orphan_{column}").alias("rule"),

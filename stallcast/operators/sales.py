@@ -97,9 +97,8 @@ def revenue_by_weather(lines: DataFrame, market_day: DataFrame) -> DataFrame:
                     F.sum("revenue").cast("decimal(29,2)").alias("revenue"),
                     F.sum("lines").alias("lines")))
     out = grouped.withColumn("avg_line_value", average_half_away(F.col("revenue"), F.col("lines")))
-    ranked = with_position(out, [F.desc("revenue"), F.asc_nulls_last("weather")],
-                           name="_pos")
-    return ranked.orderBy("_pos").select("weather", "orders", "units", "revenue", "avg_line_value")
+    return (out.orderBy(F.desc("revenue"), F.asc_nulls_last("weather"))
+            .select("weather", "orders", "units", "revenue", "avg_line_value"))
 
 
 def vendor_leaderboard(lines: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:

@@ -15,51 +15,25 @@ every product does not scale, so terms are split in two:
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.joins import broadcast_if_small
-from ..session import ship_package
 from ..functions.text import contains_pattern, trigrams
 
 MIN_FRAGMENT = 3
 
 
-def _longest_literal(term: str | None) -> str | None:
-    """Longest run of literal characters in a term (escapes resolved), or
-    None when no run can safely be used as a required substring."""
-    if term is None:
-        return None
-    runs, cur, i = [], [], 0
-    while i < len(term):
-        ch = term[i]
-        if ch == "\\":
-            # A trailing backslash escapes the closing %, a literal '%'.
-            cur.append(term[i + 1] if i + 1 < len(term) else "%")
-            i += 2
-            continue
-        if ch in "%_":
-            runs.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    runs.append("".join(cur))
-    best = max(runs, key=len)
-    # Lower-casing of sigma depends on its neighbours; such runs are not
-    # reliable substrings of the lower-cased names.
-    if any(c in best for c in "Σσς"):
-        return ""
-    return best
-
-
-@F.pandas_udf(T.StringType())
-def required_fragment(terms: pd.Series) -> pd.Series:
-    """Vectorized helper over distinct terms: the literal run every match
-    must contain (before lower-casing)."""
-    return terms.map(_longest_literal)
+def required_fragment(term: Column) -> Column:
+    """The longest literal run of a term (escapes resolved): a substring that
+    every match must contain.  Runs are maximal stretches of escaped or
+    ordinary characters between unescaped ``%`` and ``_``; a run containing
+    sigma, whose lower-case form depends on its neighbours, is not used."""
+    runs = F.regexp_extract_all(term, F.lit(r"(?s)((?:\\.|[^%_\\])+)"), 1)
+    plain = F.transform(runs, lambda r: F.regexp_replace(r, r"(?s)\\(.)", "$1"))
+    longest = F.aggregate(plain, F.lit(""),
+                          lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+    return F.when(longest.rlike("[Σσς]"), F.lit("")).otherwise(longest)
 
 
 def catalog_with_vendor(product: DataFrame, merchant: DataFrame) -> DataFrame:
@@ -74,7 +48,6 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     ``terms`` holds distinct ``term`` values; ``catalog`` product_id, name,
     vendor (and any other columns, carried through).
     """
-    ship_package(terms.sparkSession)
     terms = (terms.where(F.col("term").isNotNull())
              .withColumn("_frag", F.lower(required_fragment(F.col("term"))))
              .withColumn("_pattern", contains_pattern(F.col("term"))))

@@ -103,7 +103,9 @@ def restock_report(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_
     scored = fc.predict_demand(model, t.product, fc.upcoming(t.market_day, as_of))
     report = fc.restock_rows(fc.flag_demand(scored))
     path = os.path.join(out_dir, "forecast")
-    report.write.mode("overwrite").partitionBy("market_id").parquet(path)
+    # Keyed by market and product: files are written in (market, product) order.
+    (report.sortWithinPartitions("market_id", "product_id")
+     .write.mode("overwrite").parquet(path))
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
