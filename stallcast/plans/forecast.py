@@ -51,8 +51,8 @@ def train(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
 def write_model(model: fc.DemandModel, out_dir: str, version: str) -> str:
     """Write coefficients and metrics under ``as_of=<date>/version=<v>``."""
     path = os.path.join(out_dir, f"as_of={model.as_of}", f"version={version}")
-    model.coefficients().write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
-    model.metrics().write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+    model.coefficients().write.parquet(os.path.join(path, "coefficients"))
+    model.metrics().write.parquet(os.path.join(path, "metrics"))
     return path
 
 
@@ -105,7 +105,7 @@ def restock_report(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_
     path = os.path.join(out_dir, "forecast")
     # Keyed by market and product: files are written in (market, product) order.
     (report.sortWithinPartitions("market_id", "product_id")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 

@@ -45,7 +45,7 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
         good = checked.where(F.size("rules") == 0).drop("_copies", "rules")
         bad = checked.where(F.size("rules") > 0).drop("_copies")
         accepted[table] = materialize(spark, good, os.path.join(out_dir, "accepted", f"{table}.parquet"))
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"{table}.parquet"))
+        bad.write.parquet(os.path.join(out_dir, "quarantine", f"{table}.parquet"))
         row = checked.agg(F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("distinct"),
                           F.count_if(F.size("rules") > 0).alias("rejected")).first()
         rows_read = int(row["rows_read"] or 0)
@@ -55,7 +55,7 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
         key = PRIMARY_KEYS[table][0]
         marks.append((table, key, high_water_mark((accepted[table], key))))
     spark.createDataFrame(marks, "table_name string, key_column string, high_water bigint") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "high_water_marks"))
+        .write.parquet(os.path.join(out_dir, "high_water_marks"))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, repeats bigint, rejected bigint, accepted bigint")
 

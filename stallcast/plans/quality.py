@@ -38,5 +38,5 @@ def integrity_audit(spark: SparkSession, root: str, out_dir: str | None = None)
     """Count every violation per table and rule, writing the detail rows."""
     out_dir = out_dir or new_run_dir(spark, "audit")
     path = os.path.join(out_dir, "violations")
-    quality.audit_details(_core(spark, root)).write.mode("overwrite").parquet(path)
+    quality.audit_details(_core(spark, root)).write.parquet(path)
     return quality.audit_counts(spark.read.parquet(path))

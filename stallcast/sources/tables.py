@@ -42,12 +42,13 @@ class Tables:
         return getattr(self, name)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a lineage cut that survives
-    executor loss, and a single consistent snapshot for later steps."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new ``path`` and read it back: a lineage cut that
+    survives executor loss, and a single consistent snapshot for later steps.
+    An existing path is an error, never overwritten."""
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import new_run_dir, ship_package
-from .sources import batch_path, run_available, table_stream
+from .sources import batch_path, write_once, run_available, table_stream
 
 CART_SCHEMA = "session_id long, product_id long, qty long"
 STATE_SCHEMA = "clear_ts long, clear_id long, removes string, adds string"
@@ -90,7 +90,7 @@ def start_cart_stream(spark: SparkSession, events_path: str, out_dir: str,
     updates = os.path.join(out_dir, "cart_updates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(updates, batch_id))
+        write_once(batch, batch_path(updates, batch_id))
 
     return (carts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))

@@ -20,7 +20,7 @@ from ..plans.changes import id_high_water
 from ..operators import changes as ch
 from ..session import new_run_dir
 from ..sources.tables import Tables
-from .sources import batch_path, path_exists, run_available, table_stream
+from .sources import batch_path, write_once, path_exists, run_available, table_stream
 
 SEQ_FLOOR = 1
 
@@ -30,7 +30,7 @@ def _id_base(spark: SparkSession, t: Tables, out_dir: str) -> int:
     if path_exists(spark, path):
         return int(spark.read.parquet(path).first()["base"])
     base = id_high_water(t)
-    spark.createDataFrame([(base,)], "base bigint").write.mode("overwrite").parquet(path)
+    write_once(spark.createDataFrame([(base,)], "base bigint"), path)
     return base
 
 
@@ -56,7 +56,7 @@ def start_catalog_stream(spark: SparkSession, root: str, changes_path: str, out_
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ch.parse_changes(batch)
-        parsed.write.mode("overwrite").parquet(batch_path(log_dir, batch_id))
+        write_once(parsed, batch_path(log_dir, batch_id))
         log = (spark.read.parquet(log_dir).where(F.col("batch_id") <= batch_id)
                .drop("batch_id").distinct())
         # Only original products can be named: ids added by the stream lie
@@ -75,11 +75,10 @@ def start_catalog_stream(spark: SparkSession, root: str, changes_path: str, out_
         replaced = touched.unionByName(added.select("product_id"))
         snapshot = (prev.join(replaced, "product_id", "left_anti")
                     .unionByName(recomputed).unionByName(added))
-        snapshot.write.mode("overwrite").parquet(batch_path(snap_dir, batch_id))
+        write_once(snapshot, batch_path(snap_dir, batch_id))
         outcomes = ch.change_outcomes(log, t.product, t.merchant, t.order_line)
-        (outcomes.join(parsed.select("seq"), "seq", "left_semi")
-         .where(F.col("outcome") == "rejected")
-         .write.mode("overwrite").parquet(batch_path(rejected_dir, batch_id)))
+        write_once(outcomes.join(parsed.select("seq"), "seq", "left_semi")
+                   .where(F.col("outcome") == "rejected"), batch_path(rejected_dir, batch_id))
 
     stream = table_stream(spark, changes_path, "catalog_change", max_files_per_trigger)
     return (stream.writeStream.foreachBatch(apply_batch)

@@ -18,7 +18,7 @@ from ..functions.ids import high_water_mark
 from ..operators import checkout as co
 from ..session import new_run_dir
 from ..sources.tables import Tables
-from .sources import batch_path, path_exists, run_available, table_stream
+from .sources import batch_path, write_once, path_exists, run_available, table_stream
 
 SESSION_FLOOR = 1
 
@@ -39,10 +39,10 @@ def start_checkout_stream(spark: SparkSession, root: str, sessions_path: str, ev
         events = spark.read.schema(t.cart_event.schema).parquet(events_path)
         carts = co.request_carts(requests, events)
         outcomes, priced = co.decide(requests, carts, t.shopper, t.product, t.market_day)
-        outcomes.write.mode("overwrite").parquet(batch_path(outcome_dir, batch_id))
+        write_once(outcomes, batch_path(outcome_dir, batch_id))
         written = spark.read.parquet(batch_path(outcome_dir, batch_id))
-        co.order_lines(written, priced, hwm, SESSION_FLOOR) \
-            .write.mode("overwrite").parquet(batch_path(lines_dir, batch_id))
+        write_once(co.order_lines(written, priced, hwm, SESSION_FLOOR),
+                   batch_path(lines_dir, batch_id))
 
     stream = table_stream(spark, sessions_path, "web_session", max_files_per_trigger)
     return (stream.writeStream.foreachBatch(decide_batch)
