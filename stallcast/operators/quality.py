@@ -185,3 +185,29 @@ def _orphans_sql() -> str:
 ROW_RULE_VIOLATIONS_SQL = _row_rules_sql()
 DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
 ORPHAN_REFERENCES_SQL = _orphans_sql()
+
+
+def _audit_counts_sql() -> str:
+    parts = []
+    for table in PRIMARY_KEYS:
+        rules = [(f"{c}_not_null", f"{c} IS NULL") for c in NOT_NULL[table]]
+        rules += [(f"{c}_too_long", f"length({c}) > {n}") for c, n in MAX_LENGTH[table]]
+        rules += [(f"{c}_not_positive", f"{c} <= 0") for c in POSITIVE[table]]
+        for rule, cond in rules:
+            parts.append(f"SELECT '{table}' AS table_name, '{rule}' AS rule, COUNT(*) AS violations "
+                         f"FROM (SELECT DISTINCT * FROM {table} WHERE {cond}) HAVING COUNT(*) > 0")
+    for table, keys in UNIQUE_KEYS.items():
+        for key in keys:
+            present = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            cols = ", ".join(key)
+            parts.append(f"SELECT '{table}', 'duplicate_{'_'.join(key)}', COUNT(*) FROM "
+                         f"(SELECT {cols} FROM {table} WHERE {present} GROUP BY {cols} "
+                         f"HAVING COUNT(*) > 1) HAVING COUNT(*) > 0")
+    for child, column, parent, key in FOREIGN_KEYS:
+        parts.append(f"SELECT '{child}', 'orphan_{column}', COUNT(*) FROM (SELECT DISTINCT * FROM {child} "
+                     f"WHERE {column} IS NOT NULL AND {column} NOT IN "
+                     f"(SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) HAVING COUNT(*) > 0")
+    return "\nUNION ALL\n".join(parts)
+
+
+INTEGRITY_AUDIT_SQL = _audit_counts_sql()

@@ -233,3 +233,25 @@ SELECT source, CAST(COALESCE(units, 0) AS BIGINT) AS units,
        AND COALESCE(revenue, 0) = (SELECT COALESCE(revenue, 0) FROM totals WHERE source = 'lines')
          AS agrees
 FROM totals"""
+
+SALES_REPORTS_SQL = f"""
+WITH {VALID_LINES_SQL}, {BEST_SELLER_GROUPS_SQL},
+best AS (
+  SELECT 'best_sellers' AS report,
+         CAST(row_number() OVER (ORDER BY units_sold DESC, product, vendor) AS INTEGER) AS position,
+         product AS label, vendor, CAST(NULL AS BIGINT) AS orders, CAST(NULL AS BIGINT) AS product_count,
+         units_sold AS units, revenue, CAST(NULL AS DECIMAL(29,2)) AS avg_line_value
+  FROM groups),
+weather AS (
+  SELECT 'weather' AS report,
+         CAST(row_number() OVER (ORDER BY revenue DESC, weather NULLS LAST) AS INTEGER) AS position,
+         weather AS label, CAST(NULL AS VARCHAR) AS vendor, orders, CAST(NULL AS BIGINT),
+         units, revenue, avg_line_value
+  FROM ({REVENUE_BY_WEATHER_SQL.replace("WITH " + VALID_LINES_SQL + ",", "WITH")})),
+vendors AS (
+  SELECT 'vendors' AS report, position, vendor AS label, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+         product_count, units_sold, revenue, CAST(NULL AS DECIMAL(29,2))
+  FROM ({VENDOR_LEADERBOARD_SQL.replace("WITH " + VALID_LINES_SQL + ",", "WITH")}))
+SELECT * FROM best WHERE position <= 10
+UNION ALL SELECT * FROM weather
+UNION ALL SELECT * FROM vendors"""

@@ -42,10 +42,7 @@ def train(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
     work_dir = work_dir or new_run_dir(spark, "demand-model")
     features = materialize(spark, fc.demand_features(_history(t, as_of)),
                            os.path.join(work_dir, "training_rows"))
-    model = fc.fit_demand_model(features, as_of=as_of)
-    effects = materialize(spark, model.effects, os.path.join(work_dir, "effects"))
-    model.effects = effects
-    return model
+    return fc.fit_demand_model(features, as_of=as_of)
 
 
 def write_model(model: fc.DemandModel, out_dir: str, version: str) -> str:

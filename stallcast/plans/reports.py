@@ -50,26 +50,26 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def sales_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The reports job.
 
-    Reads every input once into one snapshot (valid lines plus the product,
-    merchant and market dimensions it needs), writes each report as its own
-    table under ``out_dir``, and returns the three stacked as one long table.
+    Reads every input once: the valid lines (the fact side, deduplicated and
+    joined to order headers) are written as one snapshot, and the small
+    product, merchant and market dimensions are cached from the same file
+    listing.  The three reports are computed from that snapshot and written
+    in one job, partitioned by report so that each is its own table under
+    ``out_dir/reports/report=<name>``; the stacked long table is returned.
     """
     out_dir = out_dir or new_run_dir(spark, "sales-reports")
     t = Tables(spark, root)
-    snap = os.path.join(out_dir, "snapshot")
-    lines = materialize(spark, _lines(t), os.path.join(snap, "lines"))
-    product = materialize(spark, t.product.select("product_id", "vendor_id", "name"),
-                          os.path.join(snap, "product"))
-    merchant = materialize(spark, t.merchant.select("vendor_id", "name"),
-                           os.path.join(snap, "merchant"))
-    market = materialize(spark, t.market_day.select("market_id", "weather"),
-                         os.path.join(snap, "market_day"))
-    best = materialize(spark, sales.best_sellers(lines, product, merchant),
-                       os.path.join(out_dir, "best_sellers"))
-    weather = sales.revenue_by_weather(lines, market)
-    weather = materialize(spark, with_position(
-        weather, [F.desc("revenue"), F.asc_nulls_last("weather")]),
-        os.path.join(out_dir, "revenue_by_weather"))
-    vendors = materialize(spark, sales.vendor_leaderboard(lines, product, merchant),
-                          os.path.join(out_dir, "vendor_leaderboard"))
-    return sales.sales_reports_long(best, weather, vendors)
+    lines = materialize(spark, _lines(t), os.path.join(out_dir, "snapshot", "lines"))
+    product = t.product.select("product_id", "vendor_id", "name").cache()
+    merchant = t.merchant.select("vendor_id", "name").cache()
+    market = t.market_day.select("market_id", "weather").cache()
+    best = sales.best_sellers(lines, product, merchant)
+    weather = with_position(sales.revenue_by_weather(lines, market),
+                            [F.desc("revenue"), F.asc_nulls_last("weather")])
+    vendors = sales.vendor_leaderboard(lines, product, merchant)
+    long = sales.sales_reports_long(best, weather, vendors)
+    path = os.path.join(out_dir, "reports")
+    long.repartition("report").write.partitionBy("report").parquet(path)
+    for frame in (product, merchant, market):
+        frame.unpersist()
+    return spark.read.schema(long.schema).parquet(path).select(*long.columns)

@@ -6,11 +6,13 @@ import importlib
 
 import pytest
 
-from stallcast.operators import (carts, catalog, changes, checkout, forecast, quality, sales)
+from stallcast.operators import (carts, catalog, changes, checkout, forecast, loading, quality,
+                                 sales)
 from stallcast.plans import catalog as catalog_jobs
 from stallcast.plans import changes as change_jobs
 from stallcast.plans import checkout as checkout_jobs
 from stallcast.plans import forecast as forecast_jobs
+from stallcast.plans import loading as loading_jobs
 from stallcast.plans import quality as quality_jobs
 from stallcast.plans import reports as report_jobs
 
@@ -22,6 +24,7 @@ CASES = [
     (report_jobs.revenue_by_weather, sales.REVENUE_BY_WEATHER_SQL),
     (report_jobs.vendor_leaderboard, sales.VENDOR_LEADERBOARD_SQL),
     (report_jobs.revenue_reconciliation, sales.REVENUE_RECONCILIATION_SQL),
+    (report_jobs.sales_reports, sales.SALES_REPORTS_SQL),
     (catalog_jobs.product_catalog, catalog.PRODUCT_CATALOG_SQL),
     (catalog_jobs.vendor_directory, catalog.VENDOR_DIRECTORY_SQL),
     (catalog_jobs.upcoming_markets, catalog.UPCOMING_MARKETS_SQL),
@@ -38,6 +41,8 @@ CASES = [
     (quality_jobs.row_rule_violations, quality.ROW_RULE_VIOLATIONS_SQL),
     (quality_jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (quality_jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    (quality_jobs.integrity_audit, quality.INTEGRITY_AUDIT_SQL),
+    (loading_jobs.load_order_feed, loading.LOAD_ORDER_FEED_SQL),
     (change_jobs.update_prices, changes.UPDATE_PRICES_SQL),
     (change_jobs.delete_products, changes.DELETE_PRODUCTS_SQL),
     (change_jobs.catalog_change_outcomes, changes.CATALOG_CHANGE_OUTCOMES_SQL),
