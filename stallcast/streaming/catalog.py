@@ -1,7 +1,7 @@
 """Catalog changes applied continuously as they arrive.
 
 Every micro-batch appends its distinct changes to a change log (one folder
-per batch id, rewritten on replay), recomputes only the products its
+per batch id, written once even on replay), recomputes only the products its
 updates and deletes touch (from their original rows and their full change
 history, so a late change still takes its place by seq), adds the products
 of its accepted adds, and writes a complete product snapshot under its
