@@ -31,9 +31,10 @@ def with_position(df: DataFrame, order: list, name: str = "position",
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_columns(order)
-    ranged = (df.repartitionByRange(n, *cols)
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    ranged = (ranged
               .sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
@@ -48,10 +49,12 @@ def with_position(df: DataFrame, order: list, name: str = "position",
         running += row["n"]
     if not offsets:
         return ranged.drop("_part", "_mono").withColumn(name, F.lit(None).cast(cast))
-    base = F.create_map(*[x for p, (o, f) in offsets.items()
-                          for x in (F.lit(p), F.lit(o - f))])
-    numbered = ranged.withColumn(name, (base[F.col("_part")] + F.col("_mono")).cast(cast))
-    return numbered.drop("_part", "_mono")
+    # One row per partition: a size bounded by the partition count.
+    base = spark.createDataFrame([(p, o - f) for p, (o, f) in offsets.items()],
+                                 "_part int, _base bigint")
+    numbered = (ranged.join(F.broadcast(base), "_part")
+                .withColumn(name, (F.col("_base") + F.col("_mono")).cast(cast)))
+    return numbered.drop("_part", "_mono", "_base")
 
 
 def assign_ids(df: DataFrame, order: list, id_col: str, high_water: int) -> DataFrame:

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..functions.joins import broadcast_if_small
 from ..functions.text import strip_unicode
 
@@ -78,7 +79,7 @@ def next_market(requests: DataFrame, date_col: str, market_day: DataFrame) -> Da
 def next_market_per_session(web_session: DataFrame, market_day: DataFrame) -> DataFrame:
     """The market each checkout request's order would be for."""
     requests = (web_session.where(F.col("checkout_at").isNotNull())
-                .select("session_id", F.to_date("checkout_at").alias("request_date")))
+                .select("session_id", utc_date(F.col("checkout_at")).alias("request_date")))
     return next_market(requests, "request_date", market_day).select(
         "session_id", "request_date", "market_id", "market_date")
 
