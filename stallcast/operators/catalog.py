@@ -27,6 +27,33 @@ def vendor_directory(merchant: DataFrame) -> DataFrame:
     return merchant.select("vendor_id", "name", "profile_info").orderBy("name", "vendor_id")
 
 
+def _keys(ids: DataFrame, column: str) -> DataFrame:
+    return ids.select(column).where(F.col(column).isNotNull()).distinct()
+
+
+def lookup_vendors(merchant: DataFrame, vendor_ids: DataFrame) -> DataFrame:
+    """All columns of the merchants whose ids appear in ``vendor_ids``."""
+    return merchant.join(_keys(vendor_ids, "vendor_id"), "vendor_id", "left_semi")
+
+
+def vendor_products(product: DataFrame, vendor_ids: DataFrame) -> DataFrame:
+    """The catalogs of the given vendors, by name then product id."""
+    return (product.join(_keys(vendor_ids, "vendor_id"), "vendor_id", "left_semi")
+            .select("vendor_id", "product_id", "name", "current_price")
+            .orderBy("vendor_id", "name", "product_id"))
+
+
+def lookup_markets(market_day: DataFrame, market_ids: DataFrame) -> DataFrame:
+    """Conditions of the given markets, past or future."""
+    return market_day.join(_keys(market_ids, "market_id"), "market_id", "left_semi")
+
+
+def lookup_prices(product: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Current prices of the given products; unknown ids give no row."""
+    return (product.join(_keys(product_ids, "product_id"), "product_id", "left_semi")
+            .select("product_id", "current_price"))
+
+
 def upcoming_markets(market_day: DataFrame, as_of: dt.date) -> DataFrame:
     """Market days on or after ``as_of`` with a 1-based position in date order."""
     upcoming = market_day.where(F.col("market_date") >= F.lit(as_of))

@@ -86,18 +86,27 @@ def _restock(spark: SparkSession, root: str, as_of: dt.date, markets_of) -> Data
 
 
 def restock_report(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, vendor_ids: DataFrame | None = None,
+                   market_ids: DataFrame | None = None) -> DataFrame:
     """The restock forecast for every product at every upcoming market.
 
-    Fits the model once, writes it with its metrics, writes the forecast
-    keyed by market and product, and returns it.
+    ``vendor_ids`` (a DataFrame with ``vendor_id``) limits the products to
+    those vendors; ``market_ids`` (with ``market_id``) scores exactly those
+    markets instead of the upcoming ones, past markets included.  Unknown
+    vendors or markets simply give no rows; an empty result keeps the full
+    schema.  Fits the model once, writes it with its metrics, writes the
+    forecast keyed by market and product, and returns it.
     """
     t = Tables(spark, root)
     out_dir = out_dir or new_run_dir(spark, "restock")
     model = train(spark, root, as_of, work_dir=out_dir)
     write_model(model, os.path.join(out_dir, "model"),
                 data_version(t.order_line, t.order_header, t.product, t.market_day))
-    scored = fc.predict_demand(model, t.product, fc.upcoming(t.market_day, as_of))
+    products = t.product if vendor_ids is None else \
+        t.product.join(vendor_ids.select("vendor_id").distinct(), "vendor_id", "left_semi")
+    markets = fc.upcoming(t.market_day, as_of) if market_ids is None else \
+        t.market_day.join(market_ids.select("market_id").distinct(), "market_id", "left_semi")
+    scored = fc.predict_demand(model, products, markets)
     report = fc.restock_rows(fc.flag_demand(scored))
     path = os.path.join(out_dir, "forecast")
     # Keyed by market and product: files are written in (market, product) order.

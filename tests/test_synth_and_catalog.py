@@ -83,3 +83,31 @@ def test_request_dates_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_key_set_lookups(spark):
+    # Made-up catalog for the test.
+    product = spark.createDataFrame([(1, 1, "Rye", 2.5), (2, 1, "Apple", 1.0), (3, 2, "Jam", 6.0)],
+                                    "product_id long, vendor_id long, name string, current_price double")
+    ids = spark.createDataFrame([(1,), (1,), (9,), (None,)], "vendor_id long")
+    rows = [tuple(r) for r in catalog.vendor_products(product, ids).collect()]
+    assert rows == [(1, 2, "Apple", 1.0), (1, 1, "Rye", 2.5)]
+    prices = catalog.lookup_prices(product, spark.createDataFrame([(3,), (4,)], "product_id long"))
+    assert [tuple(r) for r in prices.collect()] == [(3, 6.0)]
+
+
+def test_restock_for_chosen_vendor_and_past_market(spark, tmp_path):
+    from stallcast.plans import forecast
+    root = data_dir("sf0.001")
+    vendor = spark.read.parquet(f"{root}/product.parquet").select("vendor_id").limit(1)
+    past = spark.read.parquet(f"{root}/market_day.parquet").where("market_date < '2025-01-01'") \
+        .where("is_event IS NOT NULL").select("market_id").limit(1)
+    got = forecast.restock_report(spark, root, out_dir=str(tmp_path / "r"), vendor_ids=vendor,
+                                  market_ids=past)
+    vid = vendor.first()[0]
+    rows = got.collect()
+    assert rows and {r["vendor_id"] for r in rows} == {vid}
+    assert {r["market_id"] for r in rows} == {past.first()[0]}
+    none = forecast.restock_report(spark, root, out_dir=str(tmp_path / "n"),
+                                   market_ids=spark.createDataFrame([(-1,)], "market_id long"))
+    assert none.count() == 0 and "flag_class" in none.columns
