@@ -27,6 +27,19 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for large clusters (hundreds of executors, tens of TB):
+# many initial shuffle partitions that adaptive execution coalesces to about
+# 128 MB each, scan splits of 256 MB, and skew splitting for hot keys.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "stallcast",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
