@@ -52,3 +52,21 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     An existing path is an error, never overwritten."""
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def load_table(spark: SparkSession, name: str, rows: DataFrame, path: str,
+               mode: str = "create") -> DataFrame:
+    """Write ``rows`` as table ``name`` at ``path``.
+
+    Rows are cast to the declared schema; columns with a default are filled
+    only when ``rows`` lacks them entirely (an explicit NULL stays), and any
+    other missing column is an error.  ``mode`` is ``create`` (the path must
+    not exist) or ``append``.  Returns the table as written.
+    """
+    from ..operators.loading import typed_read
+
+    if mode not in ("create", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    typed = typed_read(rows, name)
+    typed.write.mode("errorifexists" if mode == "create" else "append").parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

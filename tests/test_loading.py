@@ -57,3 +57,18 @@ def test_missing_column_fails_and_defaults_fill(spark):
         typed_read(df.drop("location"), "market_day")
     explicit = df.withColumn("is_event", F.lit(None).cast("boolean"))
     assert typed_read(explicit, "market_day").collect()[0]["is_event"] is None
+
+
+def test_load_table_creates_then_appends(spark, tmp_path):
+    from stallcast.sources.tables import load_table
+    rows = spark.createDataFrame([(1, 7, 3, "2025-01-04")],
+                                 "order_id int, customer_id int, market_id int, order_date string")
+    path = str(tmp_path / "orders")
+    first = load_table(spark, "order_header", rows, path)
+    assert first.collect()[0]["status"] == "Pending"
+    with pytest.raises(Exception):
+        load_table(spark, "order_header", rows, path)
+    load_table(spark, "order_header", rows.withColumn("status", F.lit(None).cast("string")), path,
+               mode="append")
+    statuses = sorted((r["status"] or "") for r in spark.read.parquet(path).collect())
+    assert statuses == ["", "Pending"]
