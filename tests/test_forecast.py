@@ -108,3 +108,17 @@ def test_matches_dense_min_norm(spark, seed):
     for term, value in zip(terms, b):
         assert coef[term] == pytest.approx(value, rel=1e-6, abs=1e-7), term
     assert coef["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-7)
+
+
+def test_flag_rules(spark):
+    rows = [(1, 13, 10.0), (2, 7, 10.0), (3, 14, 10.0), (4, 6, 10.0), (5, 3, None), (6, 0, 0.0),
+            (7, 3, 2.45), (8, 2, 2.15)]
+    df = spark.createDataFrame(rows, "product_id long, predicted_demand long, avg_qty double")
+    got = {r["product_id"]: (r["flag"], r["flag_class"], r["historical_avg"])
+           for r in fc.flag_demand(df).collect()}
+    assert got[1][0] == "Normal" and got[2][0] == "Normal"
+    assert got[3][:2] == ("High Demand", "danger") and got[4][:2] == ("Potential Overstock", "warning")
+    assert got[5] == ("Normal", "secondary", 3.0) and got[6][0] == "Normal"
+    assert got[7][2] == 2.5 and got[8][2] == 2.1
+    wide = {r["product_id"]: r["flag"] for r in fc.flag_demand(df, 1.5, 0.5).collect()}
+    assert wide[3] == "Normal" and wide[4] == "Normal"
