@@ -26,12 +26,3 @@ def contains_pattern(term: Column) -> Column:
     """
     normalized = F.regexp_replace(term, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
     return F.concat(F.lit("%"), normalized, F.lit("%"))
-
-
-def trigrams(col: Column) -> Column:
-    """Distinct 3-character substrings of a string (the whole string when it
-    is shorter)."""
-    n = F.length(col)
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-        lambda i: F.substr(col, i, F.lit(3))))

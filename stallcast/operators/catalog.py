@@ -96,11 +96,12 @@ def next_market(requests: DataFrame, date_col: str, market_day: DataFrame) -> Da
     """Left as-of join: attach to each request the earliest market with
     market_date >= the request's date (NULLs when there is none)."""
     days = broadcast_if_small(next_market_by_day(market_day))
-    first = market_day.agg(F.min("market_date").alias("_first"))
-    keyed = (requests.crossJoin(F.broadcast(first))  # one-row side
-             .withColumn("_day", F.greatest(F.col(date_col), F.col("_first"))))
+    # Days before the first market all map to it: clamp them to its date.
+    first = market_day.agg(F.min("market_date")).first()[0]
+    keyed = requests.withColumn("_day", F.greatest(F.col(date_col),
+                                                   F.lit(first).cast("date")))
     return (keyed.join(days, keyed["_day"] == days["day"], "left")
-            .drop("_day", "_first", "day"))
+            .drop("_day", "day"))
 
 
 def next_market_per_session(web_session: DataFrame, market_day: DataFrame) -> DataFrame:

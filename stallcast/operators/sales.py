@@ -159,11 +159,14 @@ def revenue_reconciliation(lines: DataFrame, product: DataFrame, merchant: DataF
                                            F.sum("revenue").alias("revenue")),
                     "units_sold", "vendors")
     rows = base.unionByName(best).unionByName(weather).unionByName(vendors)
-    ref = base.select(F.col("units").alias("_u"), F.col("revenue").alias("_r"))
-    return (rows.crossJoin(F.broadcast(ref))  # one-row reference totals
-            .select("source", "units", "revenue",
-                    ((F.col("units") == F.col("_u")) & (F.col("revenue") == F.col("_r")))
-                    .alias("agrees")))
+    # Four rows: compare each with the totals of the lines themselves.
+    everything = Window.partitionBy(F.lit(1))
+    is_lines = F.col("source") == "lines"
+    ref_units = F.max(F.when(is_lines, F.col("units"))).over(everything)
+    ref_revenue = F.max(F.when(is_lines, F.col("revenue"))).over(everything)
+    return rows.select("source", "units", "revenue",
+                       ((F.col("units") == ref_units) & (F.col("revenue") == ref_revenue))
+                       .alias("agrees"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names),

@@ -3,14 +3,17 @@ names.
 
 Each distinct term is a LIKE pattern (``%`` any run, ``_`` one character,
 backslash escapes), matched on lower-cased names.  Pairing every term with
-every product does not scale, so terms are split in two:
+every product does not scale, so terms are split three ways:
 
-* *selective* terms contain a literal run of at least three characters.
+* terms with a literal run of at least three characters are *selective*.
   Every match contains that run, hence each of its trigrams; the term is
   joined (equi-join) only to the products containing its catalog-rarest
   trigram, and the pattern is then checked on those candidates.
-* *short* terms (empty, wildcards only, or short literals) are few by
-  nature: they are counted, broadcast, and checked against every product.
+* terms whose longest literal run has one or two characters use the
+  catalog's unigrams or bigrams the same way;
+* terms made only of wildcards (or empty) match nearly every product, so
+  their pairs are the answer itself: they are counted, broadcast, and
+  checked against every product.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
-from ..functions.text import contains_pattern, trigrams
+from ..functions.text import contains_pattern
 
 MIN_FRAGMENT = 3
 
@@ -42,6 +45,14 @@ def catalog_with_vendor(product: DataFrame, merchant: DataFrame) -> DataFrame:
         "product_id", "name", "current_price", "vendor")
 
 
+def _grams(col: Column, size: int) -> Column:
+    """Distinct substrings of ``size`` characters (none when shorter)."""
+    n = F.length(col)
+    return F.when(n >= size, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), n - size + 1), lambda i: F.substr(col, i, F.lit(size))))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     """(term, product_id) for every product whose name or vendor matches.
 
@@ -50,27 +61,44 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     terms = (terms.where(F.col("term").isNotNull())
              .withColumn("_frag", F.lower(required_fragment(F.col("term"))))
-             .withColumn("_pattern", contains_pattern(F.col("term"))))
-    selective = terms.where(F.length("_frag") >= MIN_FRAGMENT)
-    short = terms.where(F.length("_frag") < MIN_FRAGMENT)
+             .withColumn("_pattern", contains_pattern(F.col("term")))
+             .withColumn("_size", F.least(F.length("_frag"), F.lit(MIN_FRAGMENT))))
+    selective = terms.where(F.col("_size") >= 1)
+    wildcards = terms.where(F.col("_size") == 0)
 
     def hit(df: DataFrame) -> DataFrame:
         return df.where(F.ilike(F.col("name"), F.col("_pattern")) |
                         F.ilike(F.col("vendor"), F.col("_pattern")))
 
-    grams = (catalog.select("product_id", F.explode(F.array_union(
-        trigrams(F.lower("name")), trigrams(F.lower("vendor")))).alias("_g")))
-    freq = grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    term_grams = selective.select("term", F.explode(trigrams(F.col("_frag"))).alias("_g"))
-    rarest = (term_grams.join(freq, "_g", "left")
-              .groupBy("term").agg(F.min_by("_g", F.coalesce(F.col("_n"), F.lit(0))).alias("_g")))
-    candidates = (rarest.join(grams, "_g").select("term", "product_id")
-                  .join(selective.select("term", "_pattern"), "term")
-                  .join(catalog, "product_id"))
-    found = hit(candidates)
-    wide = hit(catalog.crossJoin(broadcast_if_small(short.select("term", "_pattern"))))
+    # Only the gram sizes some term needs (at most three values).
+    sizes = sorted(r[0] for r in selective.select("_size").distinct().collect())
+    found = None
+    if sizes:
+        lname, lvendor = F.lower("name"), F.lower("vendor")
+        grams = None
+        for size in sizes:
+            part = catalog.select("product_id", F.lit(size).alias("_size"), F.explode(
+                F.array_union(_grams(lname, size), _grams(lvendor, size))).alias("_g"))
+            grams = part if grams is None else grams.unionByName(part)
+        freq = grams.groupBy("_size", "_g").agg(F.count(F.lit(1)).alias("_n"))
+        term_grams = None
+        for size in sizes:
+            part = (selective.where(F.col("_size") == size)
+                    .select("term", "_size", F.explode(_grams(F.col("_frag"), size)).alias("_g")))
+            term_grams = part if term_grams is None else term_grams.unionByName(part)
+        rarest = (term_grams.join(freq, ["_size", "_g"], "left")
+                  .groupBy("term", "_size")
+                  .agg(F.min_by("_g", F.coalesce(F.col("_n"), F.lit(0))).alias("_g")))
+        candidates = (rarest.join(grams, ["_size", "_g"]).select("term", "product_id")
+                      .join(selective.select("term", "_pattern"), "term")
+                      .join(catalog, "product_id"))
+        found = hit(candidates)
+    # Terms made only of wildcards match nearly every product: the pairs are
+    # the answer itself.  They are few, counted and broadcast.
+    wide = hit(catalog.crossJoin(broadcast_if_small(wildcards.select("term", "_pattern"))))
     cols = ["term"] + catalog.columns
-    return found.select(*cols).unionByName(wide.select(*cols))
+    out = wide.select(*cols)
+    return out if found is None else found.select(*cols).unionByName(out)
 
 
 def search_products(search_log: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:

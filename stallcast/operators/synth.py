@@ -54,16 +54,14 @@ def synthesize_orders(market_day: DataFrame, shopper: DataFrame, seed: int,
         .otherwise(draw(seed, OTHER_ORDERS[0], OTHER_ORDERS[1], "market_id", F.lit("orders")))
     n = F.when(F.coalesce(F.col("is_event"), F.lit(False)), base * EVENT_FACTOR).otherwise(base)
     markets = market_day.select("market_id", "market_date", n.alias("_n"))
-    first_market = markets.agg(F.min("market_id").alias("_m0"))
-    orders = (markets.select("market_id", "market_date",
-                             F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("order_no"))
-              .crossJoin(F.broadcast(first_market)))  # one-row side
+    first_market = markets.agg(F.min("market_id")).first()[0] or 0
+    orders = markets.select("market_id", "market_date",
+                            F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("order_no"))
     shoppers = dense_index(shopper.select("customer_id").distinct(), "customer_id")
-    count = shoppers.agg(F.count(F.lit(1)).alias("_c"))
-    orders = (orders.crossJoin(F.broadcast(count))  # one-row side
-              .withColumn("_idx", draw(seed, F.lit(0), F.col("_c") - 1, "market_id", "order_no",
-                                       F.lit("customer"))))
-    order_id = (F.lit(order_high_water) + (F.col("market_id") - F.col("_m0")) * ORDER_SLOTS
+    count = shoppers.count()
+    orders = orders.withColumn("_idx", draw(seed, 0, count - 1, "market_id", "order_no",
+                                            F.lit("customer")))
+    order_id = (F.lit(order_high_water) + (F.col("market_id") - F.lit(first_market)) * ORDER_SLOTS
                 + F.col("order_no")).cast("bigint")
     return (orders.join(shoppers, "_idx")
             .select(order_id.alias("order_id"), "customer_id", "market_id",
@@ -79,18 +77,17 @@ def synthesize_order_items(orders: DataFrame, market_day: DataFrame, product: Da
         F.explode(F.sequence(F.lit(1), draw(seed, LINES_PER_ORDER[0], LINES_PER_ORDER[1],
                                             "order_id", F.lit("lines")).cast("int"))).alias("line_no"))
     products = dense_index(product.select("product_id", "name", "current_price"), "product_id")
-    count = products.agg(F.count(F.lit(1)).alias("_c"))
-    lines = (lines.crossJoin(F.broadcast(count))  # one-row side
-             .withColumn("_idx", draw(seed, F.lit(0), F.col("_c") - 1, "order_id", "line_no",
-                                      F.lit("product"))))
+    count = products.count()
+    lines = lines.withColumn("_idx", draw(seed, 0, count - 1, "order_id", "line_no",
+                                          F.lit("product")))
     summer = F.month("market_date").isin(*SUMMER_MONTHS) & \
         (F.col("name").contains(SUMMER_WORDS[0]) | F.col("name").contains(SUMMER_WORDS[1]))
     qty = draw(seed, UNITS_PER_LINE[0], UNITS_PER_LINE[1], "order_id", "line_no", F.lit("qty")) + \
         F.when(summer, SUMMER_BOOST).otherwise(0)
-    first_order = orders.agg(F.min("order_id").alias("_o0"))
-    item_no = (F.lit(item_high_water) + (F.col("order_id") - F.col("_o0")) * LINE_SLOTS
+    first_order = orders.agg(F.min("order_id")).first()[0] or 0
+    item_no = (F.lit(item_high_water) + (F.col("order_id") - F.lit(first_order)) * LINE_SLOTS
                + F.col("line_no")).cast("bigint")
-    return (lines.join(products, "_idx").crossJoin(F.broadcast(first_order))  # one-row side
+    return (lines.join(products, "_idx")
             .select(item_no.alias("item_no"), "order_id", "product_id",
                     F.col("current_price").alias("purchase_price"), qty.cast("int").alias("qty")))
 

@@ -16,7 +16,8 @@ CATALOG = [
     (10, "r", "q"), (11, "Tab\tName", "Tabs"),
 ]
 TERMS = ["", "r_e", "%", "\\r", "jam\\%", "ye_st", "50%", "_", "BERRY", "north", "berry box",
-         "ümlaut", "abc\\", "\\\\", "__________", "zzz", "Jam", " ", "a%c", "\\_", "ber", "tab\tn"]
+         "ümlaut", "abc\\", "\\\\", "__________", "zzz", "Jam", " ", "a%c", "\\_", "ber", "tab\tn",
+         "r", "Ü", "ye", "5_%", "%%", "q", "__"]
 
 
 def like_regex(term: str) -> re.Pattern:
