@@ -62,10 +62,17 @@ def build_session(master: str | None = None, app_name: str = "stallcast",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created locally only when unset."""
+    """The session's checkpoint folder.
+
+    It comes from ``spark.checkpoint.dir``.  Only a local session without
+    that setting gets a fresh temporary folder; on a cluster the setting
+    must name a shared folder, since executors write there.
+    """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder on this cluster")
         path = tempfile.mkdtemp(prefix="stallcast-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
