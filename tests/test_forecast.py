@@ -122,3 +122,43 @@ def test_flag_rules(spark):
     assert got[7][2] == 2.5 and got[8][2] == 2.1
     wide = {r["product_id"]: r["flag"] for r in fc.flag_demand(df, 1.5, 0.5).collect()}
     assert wide[3] == "Normal" and wide[4] == "Normal"
+
+
+def test_restock_report_matches_dense_solution(spark, tmp_path):
+    """The whole restock report on real tables against a dense NumPy fit and
+    Python's own rounding."""
+    from stallcast.plans import forecast as jobs
+
+    from .conftest import data_dir
+    root = data_dir("sf0.001")
+    feats = jobs.demand_features(spark, root).toPandas()
+    cols = ["weather_sunny", "weather_cloudy", "weather_rainy", "loc_downtown_plaza",
+            "loc_riverside_park", "is_event", "month"]
+    products = sorted(feats.product_id.unique())
+    rows = [tuple([r.product_id, r.market_id] + [getattr(r, c) for c in cols] + [r.total_qty])
+            for r in feats.itertuples()]
+    b, intercept = _dense_min_norm(rows, products)
+    beta, effect = b[:7], dict(zip(products, b[7:]))
+    avg = feats.groupby("product_id").total_qty.mean().to_dict()
+
+    market = spark.read.parquet(f"{root}/market_day.parquet").where("market_date >= '2026-07-01'").collect()
+    product = spark.read.parquet(f"{root}/product.parquet").collect()
+    want = {}
+    for m in market:
+        z = [m.weather == "Sunny", m.weather == "Cloudy", m.weather == "Rainy",
+             m.location == "Downtown Plaza", m.location == "Riverside Park", m.is_event,
+             m.market_date.month]
+        for p in product:
+            score = intercept + float(np.dot(beta, np.array(z, dtype=float))) + effect.get(p.product_id, 0.0)
+            pred = max(0, round(score))
+            a = avg.get(p.product_id, float(pred))
+            flag = ("High Demand" if a > 0 and pred > a * 1.3 else
+                    "Potential Overstock" if a > 0 and pred < a * 0.7 else "Normal")
+            want[(m.market_id, p.product_id)] = (pred, round(a, 1), flag, score)
+    got = jobs.restock_report(spark, root, out_dir=str(tmp_path / "r")).collect()
+    assert len(got) == len(want)
+    for r in got:
+        pred, hist, flag, score = want[(r.market_id, r.product_id)]
+        if abs(abs(score - round(score)) - 0.5) < 1e-6:
+            continue  # a score on a rounding boundary may round either way
+        assert (r.predicted_demand, r.historical_avg, r.flag) == (pred, hist, flag)
