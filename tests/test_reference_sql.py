@@ -43,6 +43,7 @@ CASES = [
     (quality_jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (quality_jobs.integrity_audit, quality.INTEGRITY_AUDIT_SQL),
     (loading_jobs.load_order_feed, loading.LOAD_ORDER_FEED_SQL),
+    (loading_jobs.load_market_tables, loading.LOAD_MARKET_TABLES_SQL),
     (change_jobs.update_prices, changes.UPDATE_PRICES_SQL),
     (change_jobs.delete_products, changes.DELETE_PRODUCTS_SQL),
     (change_jobs.catalog_change_outcomes, changes.CATALOG_CHANGE_OUTCOMES_SQL),
