@@ -115,3 +115,25 @@ def search_hit_counts(search_log: DataFrame, product: DataFrame, merchant: DataF
     return (search_log.join(counts, "term", "left")
             .select("search_id", "session_id", "term",
                     F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")))
+
+
+# Reference SQL (DuckDB), used by the tests: every term against every
+# product with DuckDB's own LIKE, after the same escape rules.
+
+SEARCH_PRODUCTS_SQL = r"""
+WITH catalog AS (
+  SELECT p.product_id, p.name, p.current_price, m.name AS vendor
+  FROM product p JOIN merchant m ON p.vendor_id = m.vendor_id),
+terms AS (
+  SELECT DISTINCT term,
+         '%' || regexp_replace(term, '(\\[%_\\])|\\(.)', '\1\2', 'gs') || '%' AS pattern
+  FROM search_log WHERE term IS NOT NULL)
+SELECT t.term, c.product_id, c.name, c.current_price, c.vendor
+FROM terms t JOIN catalog c
+  ON lower(c.name) LIKE lower(t.pattern) ESCAPE '\'
+  OR lower(c.vendor) LIKE lower(t.pattern) ESCAPE '\'"""
+
+SEARCH_HIT_COUNTS_SQL = f"""
+WITH hits AS (SELECT term, COUNT(*) AS n FROM ({SEARCH_PRODUCTS_SQL}) GROUP BY term)
+SELECT s.search_id, s.session_id, s.term, CAST(COALESCE(h.n, 0) AS BIGINT) AS hits
+FROM search_log s LEFT JOIN hits h USING (term)"""

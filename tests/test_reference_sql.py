@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from stallcast.operators import (carts, catalog, changes, checkout, forecast, loading, quality,
-                                 sales)
+                                 sales, search)
 from stallcast.plans import catalog as catalog_jobs
 from stallcast.plans import changes as change_jobs
 from stallcast.plans import checkout as checkout_jobs
@@ -15,6 +15,7 @@ from stallcast.plans import forecast as forecast_jobs
 from stallcast.plans import loading as loading_jobs
 from stallcast.plans import quality as quality_jobs
 from stallcast.plans import reports as report_jobs
+from stallcast.plans import search as search_jobs
 
 from .conftest import data_dir, rows_of
 
@@ -32,6 +33,8 @@ CASES = [
     (catalog_jobs.next_market_per_session, catalog.NEXT_MARKET_PER_SESSION_SQL),
     (catalog_jobs.scoring_grid, catalog.SCORING_GRID_SQL),
     (catalog_jobs.match_login_emails, catalog.MATCH_LOGIN_EMAILS_SQL),
+    (search_jobs.search_products, search.SEARCH_PRODUCTS_SQL),
+    (search_jobs.search_hit_counts, search.SEARCH_HIT_COUNTS_SQL),
     (catalog_jobs.cart_state, carts.CART_STATE_SQL),
     (catalog_jobs.priced_cart_lines, carts.PRICED_CART_LINES_SQL),
     (catalog_jobs.cart_totals, carts.CART_TOTALS_SQL),
