@@ -205,3 +205,33 @@ SELECT seq, op, outcome,
        CASE WHEN op = 'update' AND outcome = 'rejected' THEN 'bad_price'
             WHEN op = 'delete' AND outcome = 'rejected' THEN 'sold' END
 FROM decided"""
+
+# New product ids: above every product id seen, increasing with seq.
+_NEW_ID_SQL = """
+  (SELECT GREATEST(COALESCE((SELECT max(product_id) FROM product), 0),
+                   COALESCE((SELECT max(product_id) FROM order_line), 0),
+                   COALESCE((SELECT max(product_id) FROM catalog_change), 0)))
+  + seq - (SELECT min(seq) FROM catalog_change) + 1"""
+
+ADD_PRODUCTS_SQL = f"""
+WITH {PARSED_CHANGES_SQL}
+SELECT seq, CAST({_NEW_ID_SQL} AS BIGINT) AS product_id, vendor_id, name,
+       CAST(amount AS DECIMAL(8,2)) AS current_price
+FROM changes
+WHERE op = 'add' AND vendor_id IN (SELECT vendor_id FROM merchant)
+  AND name IS NOT NULL AND length(name) <= 100 AND valid_price"""
+
+APPLY_CATALOG_CHANGES_SQL = f"""
+WITH {CHANGE_HISTORY_SQL},
+deleted AS (SELECT DISTINCT product_id FROM decided WHERE op = 'delete' AND outcome = 'applied'),
+priced AS (
+  SELECT product_id, arg_max(amount, seq) AS amount FROM decided
+  WHERE op = 'update' AND outcome = 'applied' GROUP BY 1)
+SELECT p.product_id, p.vendor_id, p.name,
+       CAST(COALESCE(u.amount, p.current_price) AS DECIMAL(8,2)) AS current_price,
+       CAST(NULL AS BIGINT) AS added_seq
+FROM product p LEFT JOIN priced u USING (product_id)
+WHERE p.product_id NOT IN (SELECT product_id FROM deleted)
+UNION ALL
+SELECT product_id, vendor_id, name, current_price, seq AS added_seq
+FROM ({ADD_PRODUCTS_SQL})"""

@@ -51,6 +51,9 @@ CASES = [
     (change_jobs.delete_products, changes.DELETE_PRODUCTS_SQL),
     (change_jobs.catalog_change_outcomes, changes.CATALOG_CHANGE_OUTCOMES_SQL),
     (checkout_jobs.checkout_carts, checkout.CHECKOUT_CARTS_SQL),
+    (checkout_jobs.checkout_order_lines, checkout.CHECKOUT_ORDER_LINES_SQL),
+    (change_jobs.add_products, changes.ADD_PRODUCTS_SQL),
+    (change_jobs.apply_catalog_changes, changes.APPLY_CATALOG_CHANGES_SQL),
 ]
 
 
