@@ -41,6 +41,7 @@ CASES = [
     (forecast_jobs.demand_history, forecast.DEMAND_HISTORY_SQL),
     (forecast_jobs.demand_features, forecast.DEMAND_FEATURES_SQL),
     (forecast_jobs.product_average_demand, forecast.PRODUCT_AVERAGE_DEMAND_SQL),
+    (forecast_jobs.model_metrics, forecast.MODEL_METRICS_SQL),
     (quality_jobs.row_rule_violations, quality.ROW_RULE_VIOLATIONS_SQL),
     (quality_jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (quality_jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
