@@ -53,3 +53,16 @@ def normalize(value):
 def rows_of(records) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in records),
                   key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+
+
+def split_floats(records) -> list[tuple[tuple, tuple]]:
+    """Rows as (other values, float values), sorted by the other values, so
+    floats computed by different algorithms can be compared with a tolerance."""
+    out = []
+    for r in records:
+        values = tuple(r)
+        floats = tuple(v for v in values if isinstance(v, float))
+        rest = tuple(normalize(v) for v in values if not isinstance(v, float))
+        out.append((rest, floats))
+    return sorted(out, key=lambda p: tuple((v is None, str(type(v)), v if v is not None else 0)
+                                           for v in p[0]))

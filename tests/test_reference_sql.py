@@ -17,7 +17,7 @@ from stallcast.plans import quality as quality_jobs
 from stallcast.plans import reports as report_jobs
 from stallcast.plans import search as search_jobs
 
-from .conftest import data_dir, rows_of
+from .conftest import data_dir, split_floats
 
 CASES = [
     (report_jobs.best_sellers, sales.BEST_SELLERS_SQL),
@@ -42,6 +42,10 @@ CASES = [
     (forecast_jobs.demand_features, forecast.DEMAND_FEATURES_SQL),
     (forecast_jobs.product_average_demand, forecast.PRODUCT_AVERAGE_DEMAND_SQL),
     (forecast_jobs.model_metrics, forecast.MODEL_METRICS_SQL),
+    (forecast_jobs.predict_demand, forecast.PREDICT_DEMAND_SQL),
+    (forecast_jobs.restock_report, forecast.RESTOCK_REPORT_SQL),
+    (forecast_jobs.restock_next_market, forecast.RESTOCK_NEXT_MARKET_SQL),
+    (forecast_jobs.restock_flag_counts, forecast.RESTOCK_FLAG_COUNTS_SQL),
     (quality_jobs.row_rule_violations, quality.ROW_RULE_VIOLATIONS_SQL),
     (quality_jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (quality_jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
@@ -61,10 +65,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, job, sql):
     ours = job(spark, data_dir("sf0.01"))
-    got = rows_of(ours.collect())
-    want = rows_of(duck.execute(sql).fetchall())
+    got = split_floats(ours.collect())
+    want = split_floats(duck.execute(sql).fetchall())
     assert len(got) == len(want)
-    assert got == want
+    assert [k for k, _ in got] == [k for k, _ in want]
+    for (_, g), (_, w) in zip(got, want):
+        assert g == pytest.approx(w, rel=1e-9, abs=1e-9)
 
 
 def test_modules_import():
