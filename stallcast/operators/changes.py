@@ -235,3 +235,7 @@ WHERE p.product_id NOT IN (SELECT product_id FROM deleted)
 UNION ALL
 SELECT product_id, vendor_id, name, current_price, seq AS added_seq
 FROM ({ADD_PRODUCTS_SQL})"""
+
+# The stream gives an added product the id (high-water mark + seq).
+CATALOG_CHANGE_STREAM_SQL = APPLY_CATALOG_CHANGES_SQL.replace(
+    "+ seq - (SELECT min(seq) FROM catalog_change) + 1", "+ seq")

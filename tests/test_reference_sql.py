@@ -16,6 +16,8 @@ from stallcast.plans import loading as loading_jobs
 from stallcast.plans import quality as quality_jobs
 from stallcast.plans import reports as report_jobs
 from stallcast.plans import search as search_jobs
+from stallcast.streaming import catalog as catalog_stream
+from stallcast.streaming import model as model_stream
 
 from .conftest import data_dir, split_floats
 
@@ -42,6 +44,8 @@ CASES = [
     (forecast_jobs.demand_features, forecast.DEMAND_FEATURES_SQL),
     (forecast_jobs.product_average_demand, forecast.PRODUCT_AVERAGE_DEMAND_SQL),
     (forecast_jobs.model_metrics, forecast.MODEL_METRICS_SQL),
+    (forecast_jobs.fit_demand_model, forecast.FIT_DEMAND_MODEL_SQL),
+    (model_stream.demand_model_refresh, forecast.FIT_DEMAND_MODEL_SQL),
     (forecast_jobs.predict_demand, forecast.PREDICT_DEMAND_SQL),
     (forecast_jobs.restock_report, forecast.RESTOCK_REPORT_SQL),
     (forecast_jobs.restock_next_market, forecast.RESTOCK_NEXT_MARKET_SQL),
@@ -59,6 +63,7 @@ CASES = [
     (checkout_jobs.checkout_order_lines, checkout.CHECKOUT_ORDER_LINES_SQL),
     (change_jobs.add_products, changes.ADD_PRODUCTS_SQL),
     (change_jobs.apply_catalog_changes, changes.APPLY_CATALOG_CHANGES_SQL),
+    (catalog_stream.catalog_change_stream, changes.CATALOG_CHANGE_STREAM_SQL),
 ]
 
 
