@@ -6,7 +6,7 @@ drawn products (with replacement) at current prices, and 1-3 units, plus 2
 in June-August for products whose name contains ``Berry`` or ``Fruit``
 (case-sensitive).
 
-Every draw is a hash of (seed, market, order number, line number, purpose),
+Every draw is an MD5 hash of (seed, market, order number, line number, purpose),
 so the same seed gives the same rows under any partitioning.  Shoppers and
 products are drawn by dense index: each table is numbered once with a
 distributed position, and draws are equi-joined to that index.
@@ -34,8 +34,14 @@ LINE_SLOTS = 8
 
 
 def draw(seed: int, lo: int | Column, hi: int | Column, *keys: Column | str) -> Column:
-    """Uniform integer in [lo, hi] from a hash of the seed and the keys."""
-    h = F.xxhash64(F.lit(seed).cast("bigint"), *[F.col(k) if isinstance(k, str) else k for k in keys])
+    """Uniform integer in [lo, hi] from a hash of the seed and the keys.
+
+    The hash is the first 15 hex digits of the MD5 of ``seed:key:key...``, a
+    value any engine can recompute, so draws can be checked independently.
+    """
+    parts = [F.lit(str(seed))] + [(F.col(k) if isinstance(k, str) else k).cast("string")
+                                  for k in keys]
+    h = F.conv(F.substring(F.md5(F.concat_ws(":", *parts)), 1, 15), 16, 10).cast("bigint")
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)
     hi_c = hi if isinstance(hi, Column) else F.lit(hi)
     return (lo_c + F.pmod(h, (hi_c - lo_c + 1).cast("bigint"))).cast("bigint")
@@ -104,3 +110,66 @@ def history_summary(market_day: DataFrame, orders: DataFrame, items: DataFrame)
             .select("market_id", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units")))
+
+
+# Reference SQL (DuckDB) with seed 42 and no existing orders, used by the
+# tests: the same MD5 draws, shoppers and products numbered by id.
+
+def _h(*parts: str) -> str:
+    text = " || ':' || ".join(["'42'"] + [f"CAST({p} AS VARCHAR)" if not p.startswith("'") else p
+                                          for p in parts])
+    return f"('0x' || substr(md5({text}), 1, 15))::BIGINT"
+
+
+SYNTHESIZE_ORDERS_SQL = f"""
+WITH n AS (
+  SELECT market_id, market_date,
+         (CASE WHEN weather = 'Sunny' THEN 8 + {_h('market_id', "'orders'")} % 3
+               ELSE 2 + {_h('market_id', "'orders'")} % 3 END)
+         * (CASE WHEN COALESCE(is_event, false) THEN 2 ELSE 1 END) AS n
+  FROM market_day),
+o AS (SELECT market_id, market_date, unnest(range(1, n + 1)) AS order_no FROM n),
+s AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS idx
+      FROM (SELECT DISTINCT customer_id FROM shopper)),
+c AS (SELECT COUNT(*) AS n FROM s)
+SELECT CAST(__ORDER_BASE__ + (o.market_id - (SELECT min(market_id) FROM market_day)) * 32
+            + o.order_no AS BIGINT) AS order_id,
+       s.customer_id, o.market_id, o.market_date AS order_date, 'Completed' AS status
+FROM o JOIN s ON s.idx = {_h('o.market_id', 'o.order_no', "'customer'")} % (SELECT n FROM c)"""
+_ORDERS_TEMPLATE = SYNTHESIZE_ORDERS_SQL
+SYNTHESIZE_ORDERS_SQL = _ORDERS_TEMPLATE.replace("__ORDER_BASE__", "0")
+
+SYNTHESIZE_ORDER_ITEMS_SQL = f"""
+WITH orders AS (__ORDERS__),
+l AS (
+  SELECT o.order_id, m.market_date,
+         unnest(range(1, 2 + {_h('o.order_id', "'lines'")} % 5)) AS line_no
+  FROM orders o JOIN market_day m USING (market_id)),
+p AS (SELECT product_id, name, current_price,
+             row_number() OVER (ORDER BY product_id) - 1 AS idx FROM product),
+c AS (SELECT COUNT(*) AS n FROM p)
+SELECT CAST((l.order_id - (SELECT min(order_id) FROM orders)) * 8 + l.line_no AS BIGINT) AS item_no,
+       l.order_id, p.product_id, p.current_price AS purchase_price,
+       CAST(1 + {_h('l.order_id', 'l.line_no', "'qty'")} % 3
+            + CASE WHEN month(l.market_date) IN (6, 7, 8)
+                        AND (contains(p.name, 'Berry') OR contains(p.name, 'Fruit')) THEN 2 ELSE 0 END
+            AS INTEGER) AS qty
+FROM l JOIN p ON p.idx = {_h('l.order_id', 'l.line_no', "'product'")} % (SELECT n FROM c)"""
+_ITEMS_TEMPLATE = SYNTHESIZE_ORDER_ITEMS_SQL
+SYNTHESIZE_ORDER_ITEMS_SQL = _ITEMS_TEMPLATE.replace("__ORDERS__", SYNTHESIZE_ORDERS_SQL)
+
+# The history job numbers orders above every existing order id.
+_HISTORY_ORDERS = _ORDERS_TEMPLATE.replace(
+    "__ORDER_BASE__", "GREATEST(COALESCE((SELECT max(order_id) FROM order_header), 0), "
+                      "COALESCE((SELECT max(order_id) FROM order_line), 0))")
+
+SYNTHESIZE_ORDER_HISTORY_SQL = f"""
+WITH orders AS ({_HISTORY_ORDERS}),
+items AS ({_ITEMS_TEMPLATE.replace("__ORDERS__", _HISTORY_ORDERS)}),
+per_order AS (SELECT order_id, COUNT(*) AS lines, SUM(qty) AS units FROM items GROUP BY 1),
+per_market AS (
+  SELECT o.market_id, COUNT(*) AS orders, SUM(p.lines) AS lines, SUM(p.units) AS units
+  FROM orders o LEFT JOIN per_order p USING (order_id) GROUP BY 1)
+SELECT m.market_id, CAST(COALESCE(orders, 0) AS BIGINT) AS orders,
+       CAST(COALESCE(lines, 0) AS BIGINT) AS lines, CAST(COALESCE(units, 0) AS BIGINT) AS units
+FROM (SELECT DISTINCT market_id FROM market_day) m LEFT JOIN per_market USING (market_id)"""

@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from stallcast.operators import (carts, catalog, changes, checkout, forecast, loading, quality,
-                                 sales, search)
+                                 sales, search, synth)
 from stallcast.plans import catalog as catalog_jobs
 from stallcast.plans import changes as change_jobs
 from stallcast.plans import checkout as checkout_jobs
@@ -16,6 +16,7 @@ from stallcast.plans import loading as loading_jobs
 from stallcast.plans import quality as quality_jobs
 from stallcast.plans import reports as report_jobs
 from stallcast.plans import search as search_jobs
+from stallcast.plans import synth as synth_jobs
 from stallcast.streaming import catalog as catalog_stream
 from stallcast.streaming import model as model_stream
 
@@ -61,6 +62,9 @@ CASES = [
     (change_jobs.catalog_change_outcomes, changes.CATALOG_CHANGE_OUTCOMES_SQL),
     (checkout_jobs.checkout_carts, checkout.CHECKOUT_CARTS_SQL),
     (checkout_jobs.checkout_order_lines, checkout.CHECKOUT_ORDER_LINES_SQL),
+    (synth_jobs.synthesize_orders, synth.SYNTHESIZE_ORDERS_SQL),
+    (synth_jobs.synthesize_order_items, synth.SYNTHESIZE_ORDER_ITEMS_SQL),
+    (synth_jobs.synthesize_order_history, synth.SYNTHESIZE_ORDER_HISTORY_SQL),
     (change_jobs.add_products, changes.ADD_PRODUCTS_SQL),
     (change_jobs.apply_catalog_changes, changes.APPLY_CATALOG_CHANGES_SQL),
     (catalog_stream.catalog_change_stream, changes.CATALOG_CHANGE_STREAM_SQL),
