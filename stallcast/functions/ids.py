@@ -74,10 +74,13 @@ def offset_ids(key: str | Column, key_floor: int, high_water: int) -> Column:
 
 
 def high_water_mark(*cols: tuple[DataFrame, str]) -> int:
-    """Largest value of the given key columns (0 when all are empty)."""
-    best = 0
-    for frame, col in cols:
-        value = frame.agg(F.max(col)).first()[0]
-        if value is not None and value > best:
-            best = int(value)
-    return best
+    """Largest value of the given key columns (0 when all are empty), in one
+    aggregation over their union."""
+    if not cols:
+        return 0
+    keys = [frame.select(F.col(col).cast("bigint").alias("_k")) for frame, col in cols]
+    union = keys[0]
+    for other in keys[1:]:
+        union = union.unionByName(other)
+    value = union.agg(F.max("_k")).first()[0]
+    return max(int(value), 0) if value is not None else 0

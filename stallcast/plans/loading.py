@@ -46,14 +46,16 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
         bad = checked.where(F.size("rules") > 0).drop("_copies")
         accepted[table] = materialize(spark, good, os.path.join(out_dir, "accepted", f"{table}.parquet"))
         bad.write.parquet(os.path.join(out_dir, "quarantine", f"{table}.parquet"))
+        key = PRIMARY_KEYS[table][0]
+        # Counts and the id high-water mark of the accepted rows in one pass.
         row = checked.agg(F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("distinct"),
-                          F.count_if(F.size("rules") > 0).alias("rejected")).first()
+                          F.count_if(F.size("rules") > 0).alias("rejected"),
+                          F.max(F.when(F.size("rules") == 0, F.col(key))).alias("top")).first()
         rows_read = int(row["rows_read"] or 0)
         distinct = int(row["distinct"] or 0)
         rejected = int(row["rejected"] or 0)
         counts.append((table, rows_read, rows_read - distinct, rejected, distinct - rejected))
-        key = PRIMARY_KEYS[table][0]
-        marks.append((table, key, high_water_mark((accepted[table], key))))
+        marks.append((table, key, int(row["top"] or 0)))
     spark.createDataFrame(marks, "table_name string, key_column string, high_water bigint") \
         .write.parquet(os.path.join(out_dir, "high_water_marks"))
     return spark.createDataFrame(
