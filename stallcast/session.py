@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files (used for id assignment) once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
