@@ -72,3 +72,13 @@ def test_load_table_creates_then_appends(spark, tmp_path):
                mode="append")
     statuses = sorted((r["status"] or "") for r in spark.read.parquet(path).collect())
     assert statuses == ["", "Pending"]
+
+
+def test_command_line_writes_a_job_result(spark, tmp_path):
+    from stallcast.__main__ import find_job
+    job = find_job("best_sellers")
+    out = str(tmp_path / "best")
+    job(spark, data_dir("sf0.001")).write.parquet(out)
+    assert spark.read.parquet(out).count() == 10
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
