@@ -82,3 +82,13 @@ def test_command_line_writes_a_job_result(spark, tmp_path):
     assert spark.read.parquet(out).count() == 10
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_command_line_options_reach_jobs():
+    import argparse
+    import datetime as dt
+    from stallcast.__main__ import find_job, job_options
+    args = argparse.Namespace(as_of=dt.date(2025, 1, 1), seed=7, work=None)
+    assert job_options(find_job("upcoming_markets"), args) == {"as_of": dt.date(2025, 1, 1)}
+    assert job_options(find_job("synthesize_orders"), args) == {"seed": 7}
+    assert job_options(find_job("best_sellers"), args) == {}
