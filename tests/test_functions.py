@@ -73,3 +73,35 @@ def test_carry_forward_matches_brute_force(spark):
     for load, seq, _ in rows:
         headers = [s for lo, s, k in rows if lo == load and k == "header" and s <= seq]
         assert got[(load, seq)] == (max(headers) if headers else None)
+
+
+def test_price_text_matches_python_decimal(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def python_cents(text):
+        if text is None:
+            return None
+        t = text.strip(" ")
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", t):
+            return None
+        value = decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+        return int(value * 100) if decimal.Decimal(0) < value <= decimal.Decimal("999999.99") else None
+
+    samples = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet="0123456789.+- x,", max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["999999.994", "999999.995", "0.005", "0.0049", "+.5", "-.0", "007", "1."]
+    df = spark.createDataFrame([(s,) for s in samples], "price string")
+    cents = price_text_cents(F.col("price"))
+    got = {r["price"]: r["cents"] for r in
+           df.select("price", F.when(valid_price_cents(cents), cents).alias("cents")).collect()}
+    for text in samples:
+        assert got[text] == python_cents(text), text
