@@ -105,3 +105,13 @@ def test_price_text_matches_python_decimal(spark):
            df.select("price", F.when(valid_price_cents(cents), cents).alias("cents")).collect()}
     for text in samples:
         assert got[text] == python_cents(text), text
+
+
+def test_average_half_away_matches_python_decimal(spark):
+    rng = random.Random(21)
+    rows = [(decimal.Decimal(rng.randint(-10**9, 10**9)) / 100, rng.randint(1, 10**6)) for _ in range(2000)]
+    rows += [(decimal.Decimal("0.05"), 10), (decimal.Decimal("-0.05"), 10), (decimal.Decimal("0.15"), 2)]
+    df = spark.createDataFrame(rows, "total decimal(29,2), n bigint")
+    got = [r[0] for r in df.select(average_half_away(F.col("total"), F.col("n"))).collect()]
+    want = [(t / n).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP) for t, n in rows]
+    assert got == want
