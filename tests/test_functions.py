@@ -115,3 +115,13 @@ def test_average_half_away_matches_python_decimal(spark):
     got = [r[0] for r in df.select(average_half_away(F.col("total"), F.col("n"))).collect()]
     want = [(t / n).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP) for t, n in rows]
     assert got == want
+
+
+def test_positions_with_mostly_empty_partitions(spark):
+    df = spark.createDataFrame([(i * 7 % 20, i) for i in range(20)], "k int, id int")
+    got = sorted((r["position"], r["k"], r["id"]) for r in
+                 with_position(df, ["k", "id"], partitions=50, start=5).collect())
+    assert [p for p, _, _ in got] == list(range(5, 25))
+    assert [k for _, k, _ in got] == sorted(k for k, _ in [(i * 7 % 20, i) for i in range(20)])
+    empty = with_position(df.where("k < 0"), ["k"])
+    assert empty.count() == 0 and "position" in empty.columns
