@@ -65,3 +65,18 @@ def test_report_rules(spark):
     recon = {r["source"]: r["agrees"] for r in
              sales.revenue_reconciliation(valid, product, merchant, market).collect()}
     assert recon == {"lines": True, "best_sellers_all": True, "weather": True, "vendors": True}
+
+
+def test_reports_job_writes_each_report_as_a_table(spark, tmp_path):
+    import os
+
+    from stallcast.plans import reports
+
+    from .conftest import data_dir
+    out = str(tmp_path / "reports")
+    long = reports.sales_reports(spark, data_dir("sf0.001"), out_dir=out)
+    folders = sorted(f for f in os.listdir(os.path.join(out, "reports")) if f.startswith("report="))
+    assert folders == ["report=best_sellers", "report=vendors", "report=weather"]
+    best = spark.read.parquet(os.path.join(out, "reports", "report=best_sellers"))
+    assert best.count() == long.where("report = 'best_sellers'").count() <= 10
+    assert os.path.isdir(os.path.join(out, "snapshot", "lines"))
