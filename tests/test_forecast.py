@@ -162,3 +162,20 @@ def test_restock_report_matches_dense_solution(spark, tmp_path):
         if abs(abs(score - round(score)) - 0.5) < 1e-6:
             continue  # a score on a rounding boundary may round either way
         assert (r.predicted_demand, r.historical_avg, r.flag) == (pred, hist, flag)
+
+
+def test_restock_job_writes_model_metrics_and_forecast(spark, tmp_path):
+    import os
+
+    from stallcast.plans import forecast as jobs
+
+    from .conftest import data_dir
+    out = str(tmp_path / "restock")
+    report = jobs.restock_report(spark, data_dir("sf0.001"), out_dir=out)
+    versions = os.listdir(os.path.join(out, "model", "as_of=2026-07-01"))
+    assert len(versions) == 1 and versions[0].startswith("version=")
+    model_dir = os.path.join(out, "model", "as_of=2026-07-01", versions[0])
+    metrics = spark.read.parquet(os.path.join(model_dir, "metrics")).collect()
+    assert len(metrics) == 1 and metrics[0]["training_rows"] > 0
+    assert spark.read.parquet(os.path.join(model_dir, "coefficients")).where("term = 'intercept'").count() == 1
+    assert spark.read.parquet(os.path.join(out, "forecast")).count() == report.count() > 0
