@@ -27,6 +27,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Most bytes of a table that is sent to every executor.
+BROADCAST_BYTES = 16 << 20
+
+
+def small_side(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """``df`` marked for a broadcast if its measured size allows it; else as
+    it is, so that a join shuffles both sides.  The rows are the same."""
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)
