@@ -24,7 +24,9 @@ NO_SYMBOLS = r"[^#*$%&|<>]+"
 NO_CAPITALS = r"\P{Lu}+"
 
 # Rows on which cost and selectivity of the rules are measured.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 200
+# Times that the sample is judged, so that the work outweighs a job's start.
+REPEATS = 10
 
 Statistics = Callable[[str], Column]
 
@@ -101,8 +103,10 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule] = RULES,
     """The rules by rejections per second, both measured on a sample of at
     most ``sample_rows`` documents; ties and empty tables keep the order."""
     text = F.coalesce("text", F.lit("")).alias("text")
-    sample = docs.select(text).sample(0.5, seed=1).limit(sample_rows)
-    sample = sample.select("text", words(F.col("text")).alias("words")).persist()
+    rows = docs.select(text).sample(0.5, seed=1).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string").select(
+        "text", words(F.col("text")).alias("words"), F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+    sample = sample.coalesce(1).persist()
     of = statistics(F.col("text"), F.col("words"))
 
     def measured(condition: Column) -> tuple[float, int]:
