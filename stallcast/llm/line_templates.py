@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallcast.llm.common import read_corpus, words, written
+from stallcast.llm.common import read_corpus, small_side, words, written
 
 LEADING_WORDS = 4
 LEAST_DOCUMENTS = 3
@@ -29,14 +29,18 @@ LEAST_CONSTANT = 80
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line, leaf, words, own): one per line; ``own`` is the
-    hash of the line with its variable fields masked."""
+    """Rows (doc_id, line, leaf, masked, own): one per line; ``masked`` has
+    single blanks and variable fields as ``<*>``, ``own`` is its hash."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    masked = F.regexp_replace("value", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>")
-    parts = split.select("doc_id", "line", words(masked).alias("words")).where(
-        F.size("words") >= LEAST_WORDS)
-    return parts.select("doc_id", "line", "words", F.xxhash64("words").alias("own"), F.xxhash64(
-        F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"))
+    fields = F.transform(words(F.col("value")), lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    # Most lines have neither digits nor irregular blanks and stay as they are.
+    masked = F.when(F.col("value").rlike(r"[0-9\x09-\x0D]|\x20(?:\x20|$)|^\x20"),
+                    F.array_join(fields, " ")).otherwise(F.col("value"))
+    parts = split.select("doc_id", "line", masked.alias("masked"))
+    n_words = 1 + F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    return parts.where(n_words >= LEAST_WORDS).select(
+        "doc_id", "line", "masked", F.xxhash64("masked").alias("own"),
+        F.xxhash64(n_words, F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"))
 
 
 def _leaf_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,8 +48,9 @@ def _leaf_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     busy = written(lines.groupBy("leaf").agg(
         F.count("*").alias("n"), F.min("own").alias("a"), F.max("own").alias("b"),
     ).where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("a") != F.col("b"))).select("leaf"), "leaves")
+    busy = small_side(busy, F.lit(64))
     different = _lines(docs).join(busy, "leaf").select("leaf", "own", F.transform(
-        "words", lambda w, i: F.xxhash64(w, i)).alias("places")).distinct()
+        F.split("masked", " "), lambda w, i: F.xxhash64(w, i)).alias("places")).distinct()
     different = written(different, "leaf-lines")
     lines_in = different.groupBy("leaf").agg(F.count("*").alias("n"))
     placed = different.select("leaf", "own", F.size("places").alias("size"),
@@ -66,7 +71,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     the same doc_id are one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = written(_lines(docs).drop("words"), "lines")
+    lines = written(_lines(docs).drop("masked"), "lines")
     shared = written(_leaf_templates(docs, lines), "templates").withColumnRenamed("leaf", "common")
     placed = lines.join(shared, "own", "left").select(
         "doc_id", "line", F.coalesce("common", "own").alias("template"))
@@ -88,6 +93,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     A document may end up empty, but every row stays."""
     found = written(recurring_lines(docs), "lines-to-drop").select(
         F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    found = small_side(found, 64 + 8 * F.size("_lines"))
     text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(
         _without(docs["text"], F.col("_lines")))
     return docs.join(found, docs["doc_id"] == F.col("_id"), "left").select(
