@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MAX_PRICE_CENTS = 99_999_999
 
 # A plain decimal: optional sign, digits, at most one decimal point.
-_PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(\.([0-9]*))?$"
+_PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(\.([0-9]*))?\z"
 
 
 def price_text_cents(text: Column) -> Column:

@@ -37,10 +37,11 @@ def lookup_vendors(merchant: DataFrame, vendor_ids: DataFrame) -> DataFrame:
 
 
 def vendor_products(product: DataFrame, vendor_ids: DataFrame) -> DataFrame:
-    """The catalogs of the given vendors, by name then product id."""
+    """The catalogs of the given vendors, numbered by name then product id."""
+    by_name = Window.partitionBy("vendor_id").orderBy("name", "product_id")
     return (product.join(_keys(vendor_ids, "vendor_id"), "vendor_id", "left_semi")
-            .select("vendor_id", "product_id", "name", "current_price")
-            .orderBy("vendor_id", "name", "product_id"))
+            .select("vendor_id", F.row_number().over(by_name).alias("position"),
+                    "product_id", "name", "current_price"))
 
 
 def lookup_markets(market_day: DataFrame, market_ids: DataFrame) -> DataFrame:
@@ -187,3 +188,20 @@ reg AS (
   FROM shopper WHERE email IS NOT NULL GROUP BY 1)
 SELECT t.session_id, t.email, r.customer_id, s.name
 FROM typed t JOIN reg r USING (email) JOIN shopper s ON s.customer_id = r.customer_id"""
+
+VENDOR_PRODUCTS_SQL = """
+SELECT vendor_id, CAST(ROW_NUMBER() OVER (PARTITION BY vendor_id ORDER BY name, product_id) AS INT)
+       AS position, product_id, name, current_price
+FROM product WHERE vendor_id IN (SELECT vendor_id FROM attendance)"""
+
+LOOKUP_PRICES_SQL = """
+SELECT product_id, current_price FROM product
+WHERE product_id IN (SELECT product_id FROM cart_event)"""
+
+LOOKUP_MARKETS_SQL = """
+SELECT market_id, market_date, weather, is_event, location FROM market_day
+WHERE market_id IN (SELECT market_id FROM order_header)"""
+
+LOOKUP_VENDORS_SQL = """
+SELECT vendor_id, name, profile_info FROM merchant
+WHERE vendor_id IN (SELECT vendor_id FROM catalog_change)"""

@@ -100,6 +100,12 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of a whole row; the hash function skips NULLs, so their places
+    are hashed too."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def audit_details(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation with table, rule, row key and a fingerprint of the
     offending row (so distinct rows can be counted)."""
@@ -108,7 +114,7 @@ def audit_details(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(df.select(F.lit(name).alias("table_name"),
                                F.explode(broken_rules(name)).alias("rule"),
                                row_key(name).alias("row_key"),
-                               F.xxhash64(*df.columns).alias("row_hash")))
+                               _row_hash(df).alias("row_hash")))
     dups = duplicate_keys(tables).select(
         "table_name", F.concat(F.lit("duplicate_"), F.regexp_replace("key_columns", ",", "_")).alias("rule"),
         F.col("key_value").alias("row_key"), F.lit(None).cast("bigint").alias("row_hash"))
@@ -122,7 +128,7 @@ def audit_details(tables: dict[str, DataFrame]) -> DataFrame:
                      .select(F.lit(child).alias("table_name"),
                              F.lit(f"orphan_{column}").alias("rule"),
                              row_key(child).alias("row_key"),
-                             F.xxhash64(*c.columns).alias("row_hash")))
+                             _row_hash(c).alias("row_hash")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

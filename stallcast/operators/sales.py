@@ -150,7 +150,7 @@ def revenue_reconciliation(lines: DataFrame, product: DataFrame, merchant: DataF
     best = total(best_seller_groups(lines, product, merchant), "units_sold", "best_sellers_all")
     weather_groups = (owned.groupBy("market_id").agg(F.sum("qty").alias("units"),
                                                      F.sum("revenue").alias("revenue"))
-                      .join(market_day.select("market_id", "weather").distinct(), "market_id")
+                      .join(market_day.select("market_id", "weather").distinct(), "market_id", "left")
                       .groupBy("weather").agg(F.sum("units").alias("units"),
                                               F.sum("revenue").alias("revenue")))
     weather = total(weather_groups, "units", "weather")

@@ -75,20 +75,25 @@ def synthesize_orders(market_day: DataFrame, shopper: DataFrame, seed: int,
 
 
 def synthesize_order_items(orders: DataFrame, market_day: DataFrame, product: DataFrame,
-                           seed: int, item_high_water: int = 0) -> DataFrame:
-    """Order lines for synthetic orders (with their market's date)."""
+                           seed: int, item_high_water: int = 0,
+                           order_high_water: int = 0) -> DataFrame:
+    """Order lines for synthetic orders (with their market's date).
+
+    Draws depend on an order's number above ``order_high_water``, the mark
+    that the orders were made with, so existing orders do not change them."""
+    number = (F.col("order_id") - F.lit(order_high_water)).cast("bigint")
     dated = orders.join(market_day.select("market_id", "market_date"), "market_id")
     lines = dated.select(
         "order_id", "market_date",
         F.explode(F.sequence(F.lit(1), draw(seed, LINES_PER_ORDER[0], LINES_PER_ORDER[1],
-                                            "order_id", F.lit("lines")).cast("int"))).alias("line_no"))
+                                            number, F.lit("lines")).cast("int"))).alias("line_no"))
     products = dense_index(product.select("product_id", "name", "current_price"), "product_id")
     count = products.count()
-    lines = lines.withColumn("_idx", draw(seed, 0, count - 1, "order_id", "line_no",
+    lines = lines.withColumn("_idx", draw(seed, 0, count - 1, number, "line_no",
                                           F.lit("product")))
     summer = F.month("market_date").isin(*SUMMER_MONTHS) & \
         (F.col("name").contains(SUMMER_WORDS[0]) | F.col("name").contains(SUMMER_WORDS[1]))
-    qty = draw(seed, UNITS_PER_LINE[0], UNITS_PER_LINE[1], "order_id", "line_no", F.lit("qty")) + \
+    qty = draw(seed, UNITS_PER_LINE[0], UNITS_PER_LINE[1], number, "line_no", F.lit("qty")) + \
         F.when(summer, SUMMER_BOOST).otherwise(0)
     first_order = orders.agg(F.min("order_id")).first()[0] or 0
     item_no = (F.lit(item_high_water) + (F.col("order_id") - F.lit(first_order)) * LINE_SLOTS
@@ -158,14 +163,9 @@ FROM l JOIN p ON p.idx = {_h('l.order_id', 'l.line_no', "'product'")} % (SELECT
 _ITEMS_TEMPLATE = SYNTHESIZE_ORDER_ITEMS_SQL
 SYNTHESIZE_ORDER_ITEMS_SQL = _ITEMS_TEMPLATE.replace("__ORDERS__", SYNTHESIZE_ORDERS_SQL)
 
-# The history job numbers orders above every existing order id.
-_HISTORY_ORDERS = _ORDERS_TEMPLATE.replace(
-    "__ORDER_BASE__", "GREATEST(COALESCE((SELECT max(order_id) FROM order_header), 0), "
-                      "COALESCE((SELECT max(order_id) FROM order_line), 0))")
-
 SYNTHESIZE_ORDER_HISTORY_SQL = f"""
-WITH orders AS ({_HISTORY_ORDERS}),
-items AS ({_ITEMS_TEMPLATE.replace("__ORDERS__", _HISTORY_ORDERS)}),
+WITH orders AS ({SYNTHESIZE_ORDERS_SQL}),
+items AS ({SYNTHESIZE_ORDER_ITEMS_SQL}),
 per_order AS (SELECT order_id, COUNT(*) AS lines, SUM(qty) AS units FROM items GROUP BY 1),
 per_market AS (
   SELECT o.market_id, COUNT(*) AS orders, SUM(p.lines) AS lines, SUM(p.units) AS units

@@ -67,3 +67,30 @@ def cart_totals(spark: SparkSession, root: str) -> DataFrame:
     """Units and value of every non-empty cart."""
     t = Tables(spark, root)
     return carts.cart_totals(carts.cart_state(t.cart_event), t.product, t.merchant)
+
+
+def vendor_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of every vendor that attends a market, as its dashboard
+    lists it."""
+    t = Tables(spark, root)
+    return catalog.vendor_products(t.product, t.attendance)
+
+
+def lookup_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Current price of every known product in the cart log."""
+    t = Tables(spark, root)
+    return catalog.lookup_prices(t.product, t.cart_event)
+
+
+def lookup_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Date, place and conditions of every market day that has orders."""
+    t = Tables(spark, root)
+    return catalog.lookup_markets(t.market_day, t.order_header).select(
+        "market_id", "market_date", "weather", "is_event", "location")
+
+
+def lookup_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Name and profile of every vendor that asked for a catalog change."""
+    t = Tables(spark, root)
+    return catalog.lookup_vendors(t.merchant, t.catalog_change).select(
+        "vendor_id", "name", "profile_info")

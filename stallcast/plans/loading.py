@@ -86,7 +86,7 @@ def load_order_feed(spark: SparkSession, root: str, out_dir: str | None = None)
     checked = materialize(spark, loading.validate_feed(linked, t.shopper, t.market_day, t.product),
                           os.path.join(out_dir, "_checked", uuid.uuid4().hex))
 
-    prior_orders = [(t.order_header, "order_id")]
+    prior_orders = [(t.order_header, "order_id"), (t.order_line, "order_id")]
     prior_items = [(t.order_line, "item_no")]
     if _exists(spark, orders_path):
         prior_orders.append((spark.read.parquet(orders_path), "order_id"))

@@ -38,6 +38,6 @@ def synthesize_order_history(spark: SparkSession, root: str, seed: int = DEFAULT
     orders = materialize(spark, synth.synthesize_orders(t.market_day, t.shopper, seed, order_hwm),
                          os.path.join(out_dir, "order_header.parquet"))
     items = materialize(spark, synth.synthesize_order_items(orders, t.market_day, t.product,
-                                                            seed, item_hwm),
+                                                            seed, item_hwm, order_hwm),
                         os.path.join(out_dir, "order_line.parquet"))
     return synth.history_summary(t.market_day, orders, items)

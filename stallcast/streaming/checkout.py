@@ -28,7 +28,7 @@ def start_checkout_stream(spark: SparkSession, root: str, sessions_path: str, ev
     t = Tables(spark, root)
     outcome_dir = os.path.join(out_dir, "outcomes")
     lines_dir = os.path.join(out_dir, "order_lines")
-    hwm = high_water_mark((t.order_header, "order_id"))
+    hwm = high_water_mark((t.order_header, "order_id"), (t.order_line, "order_id"))
 
     def decide_batch(batch: DataFrame, batch_id: int) -> None:
         requests = co.checkout_requests(batch.distinct())

@@ -58,7 +58,8 @@ def start_feed_stream(spark: SparkSession, root: str, feed_path: str, out_dir: s
         new_headers = (ok.where(F.col("kind") == "header")
                        .select("load_id", F.col("seq").alias("header_seq"))
                        .join(known_orders, ["load_id", "header_seq"], "left_anti"))
-        hwm = high_water_mark((t.order_header, "order_id"), (known_orders, "order_id"))
+        hwm = high_water_mark((t.order_header, "order_id"), (t.order_line, "order_id"),
+                              (known_orders, "order_id"))
         write_once(assign_ids(new_headers, ["load_id", "header_seq"], "order_id", hwm),
                    batch_path(order_ids, batch_id))
         all_orders = (spark.read.parquet(order_ids).where(F.col("batch_id") <= batch_id)

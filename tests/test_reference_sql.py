@@ -36,6 +36,10 @@ CASES = [
     (catalog_jobs.next_market_per_session, catalog.NEXT_MARKET_PER_SESSION_SQL),
     (catalog_jobs.scoring_grid, catalog.SCORING_GRID_SQL),
     (catalog_jobs.match_login_emails, catalog.MATCH_LOGIN_EMAILS_SQL),
+    (catalog_jobs.vendor_products, catalog.VENDOR_PRODUCTS_SQL),
+    (catalog_jobs.lookup_prices, catalog.LOOKUP_PRICES_SQL),
+    (catalog_jobs.lookup_markets, catalog.LOOKUP_MARKETS_SQL),
+    (catalog_jobs.lookup_vendors, catalog.LOOKUP_VENDORS_SQL),
     (search_jobs.search_products, search.SEARCH_PRODUCTS_SQL),
     (search_jobs.search_hit_counts, search.SEARCH_HIT_COUNTS_SQL),
     (catalog_jobs.cart_state, carts.CART_STATE_SQL),

@@ -91,7 +91,7 @@ def test_key_set_lookups(spark):
                                     "product_id long, vendor_id long, name string, current_price double")
     ids = spark.createDataFrame([(1,), (1,), (9,), (None,)], "vendor_id long")
     rows = [tuple(r) for r in catalog.vendor_products(product, ids).collect()]
-    assert rows == [(1, 2, "Apple", 1.0), (1, 1, "Rye", 2.5)]
+    assert sorted(rows) == [(1, 1, 2, "Apple", 1.0), (1, 2, 1, "Rye", 2.5)]
     prices = catalog.lookup_prices(product, spark.createDataFrame([(3,), (4,)], "product_id long"))
     assert [tuple(r) for r in prices.collect()] == [(3, 6.0)]
 
