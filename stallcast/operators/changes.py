@@ -51,19 +51,29 @@ def accepted_adds(adds: DataFrame, high_water: int, seq_floor: int) -> DataFrame
                     "vendor_id", "name", cents_to_money(F.col("cents")).alias("current_price")))
 
 
+def with_added_seq(product: DataFrame) -> DataFrame:
+    """The products with ``added_seq``, NULL where no change added them."""
+    if "added_seq" in product.columns:
+        return product
+    return product.withColumn("added_seq", F.lit(None).cast("bigint"))
+
+
 def product_history(changes: DataFrame, product: DataFrame, order_line: DataFrame) -> DataFrame:
     """``update`` and ``delete`` changes decided per product.
 
-    Columns: the change columns plus ``outcome`` and ``reason``.
+    Columns: the change columns plus ``outcome`` and ``reason``.  Products
+    with an ``added_seq`` exist only for the changes after it.
     """
-    owners = product.select("product_id", F.col("vendor_id").alias("_owner"))
+    owners = with_added_seq(product).select("product_id", F.col("vendor_id").alias("_owner"),
+                                            F.col("added_seq").alias("_since"))
     # Sold ids de-duplicated map-side; the hot product costs one row per task.
     sold = (order_line.select("product_id").where(F.col("product_id").isNotNull()).distinct()
             .withColumn("_sold", F.lit(True)))
     ud = (changes.where(F.col("op").isin("update", "delete"))
           .join(owners, "product_id", "left")
           .join(sold, "product_id", "left"))
-    match = F.coalesce(F.col("_owner") == F.col("vendor_id"), F.lit(False))
+    match = F.coalesce((F.col("_owner") == F.col("vendor_id"))
+                       & (F.col("_since").isNull() | (F.col("seq") > F.col("_since"))), F.lit(False))
     sold_flag = F.coalesce(F.col("_sold"), F.lit(False))
     first_delete = (ud.where((F.col("op") == "delete") & match & ~sold_flag)
                     .groupBy("product_id").agg(F.min("seq").alias("_deleted_at")))
@@ -101,12 +111,11 @@ def apply_changes(changes: DataFrame, product: DataFrame, merchant: DataFrame,
                .select("product_id").distinct())
     last_price = (hist.where((F.col("op") == "update") & (F.col("outcome") == "applied"))
                   .groupBy("product_id").agg(F.max_by("cents", "seq").alias("_cents")))
-    kept = (product.join(deleted, "product_id", "left_anti")
+    kept = (with_added_seq(product).join(deleted, "product_id", "left_anti")
             .join(last_price, "product_id", "left")
             .select("product_id", "vendor_id", "name",
                     F.coalesce(cents_to_money(F.col("_cents")), F.col("current_price"))
-                    .alias("current_price"),
-                    F.lit(None).cast("bigint").alias("added_seq")))
+                    .alias("current_price"), "added_seq"))
     added = accepted_adds(add_requests(changes, merchant), high_water, seq_floor).select(
         "product_id", "vendor_id", "name", "current_price", F.col("seq").alias("added_seq"))
     return kept.unionByName(added)

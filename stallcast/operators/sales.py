@@ -26,10 +26,11 @@ def valid_lines(order_line: DataFrame, order_header: DataFrame,
 
     Columns: order_id, market_id, product_id, qty, revenue (qty * price paid).
     """
+    # One shuffle by order serves both the de-duplication and the join.
     lines = (order_line.where(F.col("qty") > 0)
              .select("item_no", "order_id", "product_id", "purchase_price", "qty")
-             .distinct())
-    headers = order_header.select("order_id", "market_id").distinct()
+             .repartition("order_id").distinct())
+    headers = order_header.select("order_id", "market_id").repartition("order_id").distinct()
     known = product.select("product_id")
     return (lines.join(headers, "order_id")
             .join(known, "product_id", "left_semi")

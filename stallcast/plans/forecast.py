@@ -6,11 +6,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
 from ..operators.sales import valid_lines
 from ..session import new_run_dir
-from ..sources.tables import Tables, materialize
+from ..sources.tables import Tables, materialize, path_exists
 from .common import FORECAST_AS_OF, data_version
 
 
@@ -45,23 +46,26 @@ def train(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
     return fc.fit_demand_model(features, as_of=as_of)
 
 
-def write_model(model: fc.DemandModel, out_dir: str, version: str) -> str:
-    """Write coefficients and metrics under ``as_of=<date>/version=<v>``."""
-    path = os.path.join(out_dir, f"as_of={model.as_of}", f"version={version}")
+def model_path(t: Tables, out_dir: str, as_of: dt.date) -> str:
+    """The folder of a model: ``as_of=<date>/version=<state of its tables>``."""
+    version = data_version(t.order_line, t.order_header, t.product, t.market_day)
+    return os.path.join(out_dir, f"as_of={as_of}", f"version={version}")
+
+
+def write_model(model: fc.DemandModel, path: str) -> None:
+    """Write coefficients and metrics of one model version."""
     model.coefficients().write.parquet(os.path.join(path, "coefficients"))
     model.metrics().write.parquet(os.path.join(path, "metrics"))
-    return path
 
 
 def fit_demand_model(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Fit the demand model, write it keyed by data version and as-of date,
-    and return its coefficients."""
-    t = Tables(spark, root)
-    out_dir = out_dir or new_run_dir(spark, "demand-model")
-    model = train(spark, root, as_of, work_dir=out_dir)
-    version = data_version(t.order_line, t.order_header, t.product, t.market_day)
-    path = write_model(model, out_dir, version)
+    and return its coefficients.  One folder holds any number of versions;
+    one that it has already is returned as it is."""
+    path = model_path(Tables(spark, root), out_dir or new_run_dir(spark, "demand-model"), as_of)
+    if not path_exists(spark, os.path.join(path, "metrics", "_SUCCESS")):
+        write_model(train(spark, root, as_of), path)
     return spark.read.parquet(os.path.join(path, "coefficients"))
 
 
@@ -100,8 +104,7 @@ def restock_report(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_
     t = Tables(spark, root)
     out_dir = out_dir or new_run_dir(spark, "restock")
     model = train(spark, root, as_of, work_dir=out_dir)
-    write_model(model, os.path.join(out_dir, "model"),
-                data_version(t.order_line, t.order_header, t.product, t.market_day))
+    write_model(model, model_path(t, os.path.join(out_dir, "model"), as_of))
     products = t.product if vendor_ids is None else \
         t.product.join(vendor_ids.select("vendor_id").distinct(), "vendor_id", "left_semi")
     markets = fc.upcoming(t.market_day, as_of) if market_ids is None else \
@@ -121,6 +124,25 @@ def restock_next_market(spark: SparkSession, root: str,
     return _restock(spark, root, as_of, fc.next_upcoming)
 
 
+def restock_vendor_market(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """The restock view of every vendor at every market that it attends, past
+    or future: conditions, prediction, average and flag of each product.
+
+    Views at markets without an event flag cannot be scored; they are written
+    to ``unscored_views`` and give no rows."""
+    t = Tables(spark, root)
+    out_dir = out_dir or new_run_dir(spark, "restock-views")
+    views = fc.vendor_market_views(t.attendance, t.merchant, t.market_day)
+    views.where("is_event IS NULL").write.parquet(os.path.join(out_dir, "unscored_views"))
+    model = train(spark, root, as_of, work_dir=out_dir)
+    scored = fc.score_views(model, t.product, views.where("is_event IS NOT NULL"))
+    return fc.flag_demand(scored).select(
+        "vendor_id", "vendor", "market_id", "market_date", "location", "weather", "is_event",
+        "product_id", "name", F.col("current_price").alias("price"), "predicted_demand",
+        "historical_avg", "flag", "flag_class")
+
+
 def restock_flag_counts(spark: SparkSession, root: str,
                         as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
     """How many products each upcoming market flags, per flag."""
@@ -129,4 +151,4 @@ def restock_flag_counts(spark: SparkSession, root: str,
 
 __all__ = ["demand_history", "demand_features", "product_average_demand", "train",
            "fit_demand_model", "model_metrics", "predict_demand", "restock_report",
-           "restock_next_market", "restock_flag_counts"]
+           "restock_next_market", "restock_vendor_market", "restock_flag_counts"]

@@ -12,14 +12,8 @@ from ..functions.ids import assign_ids, high_water_mark
 from ..operators import loading
 from ..session import new_run_dir
 from ..sources.schemas import LOAD_ORDER, PRIMARY_KEYS
-from ..sources.tables import Tables, materialize, table_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from ..sources.tables import Tables, materialize, path_exists, table_path, write_marks
+from .common import item_no_mark, order_id_mark
 
 
 def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,12 +50,18 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
         rejected = int(row["rejected"] or 0)
         counts.append((table, rows_read, rows_read - distinct, rejected, distinct - rejected))
         marks.append((table, key, int(row["top"] or 0)))
-    spark.createDataFrame(marks, "table_name string, key_column string, high_water bigint") \
-        .write.parquet(os.path.join(out_dir, "high_water_marks"))
+    write_marks(spark, os.path.join(out_dir, "accepted"), marks)
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, repeats bigint, rejected bigint, accepted bigint")
 
 
+def loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The ``order_header``, ``order_line`` or ``rejected`` rows of completed
+    feed loads.  Rows of a run that stopped before its ledger entry do not count."""
+    runs = spark.read.parquet(os.path.join(out_dir, "loaded_loads")).select("run").distinct()
+    return spark.read.parquet(os.path.join(out_dir, table)).join(runs, "run", "left_semi").drop("run")
+
+
 def load_order_feed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the bulk order feed of ``root`` into the order tables under
     ``out_dir``.
@@ -69,30 +69,27 @@ def load_order_feed(spark: SparkSession, root: str, out_dir: str | None = None)
     Records of each load are linked to their header by seq, validated, and
     accepted headers and lines are appended with new order ids and item
     numbers above the high-water marks of the existing order tables.
-    Rejected records are written with their reason.  Loads already recorded
-    in ``out_dir`` are skipped, so loading a load again appends nothing.
+    Rejected records are written with their reason.  Every run writes below
+    ``run=<id>`` folders of its own, and its ledger entry, written last, makes
+    them count (see ``loaded``): a run that is interrupted can be repeated.
+    Loads in the ledger are skipped, so loading a load again appends nothing.
     Returns the outcome of every record of this run.
     """
     t = Tables(spark, root)
     out_dir = out_dir or new_run_dir(spark, "order-feed")
     ledger_path = os.path.join(out_dir, "loaded_loads")
-    orders_path = os.path.join(out_dir, "order_header")
-    items_path = os.path.join(out_dir, "order_line")
     records = t.order_feed.distinct()
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select("load_id")
         records = records.join(done, "load_id", "left_anti")
     linked = loading.link_feed(records)
     checked = materialize(spark, loading.validate_feed(linked, t.shopper, t.market_day, t.product),
                           os.path.join(out_dir, "_checked", uuid.uuid4().hex))
 
-    prior_orders = [(t.order_header, "order_id"), (t.order_line, "order_id")]
-    prior_items = [(t.order_line, "item_no")]
-    if _exists(spark, orders_path):
-        prior_orders.append((spark.read.parquet(orders_path), "order_id"))
-        prior_items.append((spark.read.parquet(items_path), "item_no"))
-    order_hwm = high_water_mark(*prior_orders)
-    item_hwm = high_water_mark(*prior_items)
+    order_hwm, item_hwm = order_id_mark(t), item_no_mark(t)
+    if path_exists(spark, ledger_path):
+        order_hwm = max(order_hwm, high_water_mark((loaded(spark, out_dir, "order_header"), "order_id")))
+        item_hwm = max(item_hwm, high_water_mark((loaded(spark, out_dir, "order_line"), "item_no")))
 
     ok = checked.where(F.col("outcome") == "accepted")
     headers = assign_ids(ok.where(F.col("kind") == "header"), ["load_id", "seq"], "order_id", order_hwm)
@@ -102,9 +99,9 @@ def load_order_feed(spark: SparkSession, root: str, out_dir: str | None = None)
         orders.select("load_id", "header_seq", "order_id"), ["load_id", "header_seq"])
     items = assign_ids(lines, ["load_id", "seq"], "item_no", item_hwm).select(
         "item_no", "order_id", "product_id", "purchase_price", "qty")
-    orders.drop("load_id", "header_seq").write.mode("append").parquet(orders_path)
-    items.write.mode("append").parquet(items_path)
-    (checked.where(F.col("outcome") == "rejected")
-     .write.mode("append").parquet(os.path.join(out_dir, "rejected")))
-    records.select("load_id").distinct().write.mode("append").parquet(ledger_path)
+    run = f"run=r-{uuid.uuid4().hex}"
+    orders.drop("load_id", "header_seq").write.parquet(os.path.join(out_dir, "order_header", run))
+    items.write.parquet(os.path.join(out_dir, "order_line", run))
+    checked.where(F.col("outcome") == "rejected").write.parquet(os.path.join(out_dir, "rejected", run))
+    checked.select("load_id").distinct().write.parquet(os.path.join(ledger_path, run))
     return loading.feed_outcomes(checked)

@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.ids import high_water_mark
 from ..operators import synth
 from ..session import new_run_dir
 from ..sources.tables import Tables, materialize
+from .common import item_no_mark, order_id_mark
 
 DEFAULT_SEED = 42
 
@@ -33,8 +33,7 @@ def synthesize_order_history(spark: SparkSession, root: str, seed: int = DEFAULT
     above the existing ones; return orders, lines and units per market."""
     t = Tables(spark, root)
     out_dir = out_dir or new_run_dir(spark, "order-history")
-    order_hwm = high_water_mark((t.order_header, "order_id"), (t.order_line, "order_id"))
-    item_hwm = high_water_mark((t.order_line, "item_no"))
+    order_hwm, item_hwm = order_id_mark(t), item_no_mark(t)
     orders = materialize(spark, synth.synthesize_orders(t.market_day, t.shopper, seed, order_hwm),
                          os.path.join(out_dir, "order_header.parquet"))
     items = materialize(spark, synth.synthesize_order_items(orders, t.market_day, t.product,

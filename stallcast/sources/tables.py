@@ -10,10 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -42,6 +49,25 @@ class Tables:
         return getattr(self, name)
 
 
+MARKS = "high_water_marks"
+
+
+def stored_mark(t: Tables, key: str) -> int:
+    """The highest id ever given out for ``key``, from the marks that jobs
+    write beside their tables (0 without any).  It outlives deleted rows."""
+    path = os.path.join(t.root, MARKS)
+    if not path_exists(t.spark, path):
+        return 0
+    marks = t.spark.read.parquet(path).where(F.col("key_column") == key)
+    return int(marks.agg(F.max("high_water")).first()[0] or 0)
+
+
+def write_marks(spark: SparkSession, folder: str, marks: list[tuple[str, str, int]]) -> None:
+    """Record (table, key column, highest id) beside the tables in ``folder``."""
+    spark.createDataFrame(marks, "table_name string, key_column string, high_water bigint") \
+        .write.parquet(os.path.join(folder, MARKS))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 

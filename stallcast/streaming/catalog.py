@@ -1,10 +1,11 @@
 """Catalog changes applied continuously as they arrive.
 
 Every micro-batch appends its distinct changes to a change log (one folder
-per batch id, written once even on replay), recomputes only the products its
-updates and deletes touch (from their original rows and their full change
-history, so a late change still takes its place by seq), adds the products
-of its accepted adds, and writes a complete product snapshot under its
+per batch id, written once even on replay) and recomputes only the products
+it touches: those that its updates and deletes name and those that it adds.
+Each is derived from its first row and its full change history, so a late
+change still takes its place by seq, and products that the stream added can
+be changed like any others.  A complete product snapshot is written under the
 batch id.  New ids are ``base + seq`` with a base fixed when the stream
 first starts, so replays and restarts give the same ids.
 """
@@ -16,67 +17,48 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ids import offset_ids
 from ..plans.changes import id_high_water
 from ..operators import changes as ch
 from ..session import new_run_dir
 from ..sources.tables import Tables
-from .sources import batch_path, write_once, path_exists, run_available, table_stream
+from .sources import (batch_ids, batch_path, fixed_base, run_available, table_stream,
+                      write_once)
 
 SEQ_FLOOR = 1
 
 
-def _id_base(spark: SparkSession, t: Tables, out_dir: str) -> int:
-    path = os.path.join(out_dir, "id_base")
-    if path_exists(spark, path):
-        return int(spark.read.parquet(path).first()["base"])
-    base = id_high_water(t)
-    write_once(spark.createDataFrame([(base,)], "base bigint"), path)
-    return base
-
-
-def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, folder):
-        return None
-    snaps = spark.read.parquet(folder)
-    prior = snaps.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prior is None:
-        return None
-    return spark.read.parquet(batch_path(folder, prior))
-
-
 def start_catalog_stream(spark: SparkSession, root: str, changes_path: str, out_dir: str,
                          max_files_per_trigger: int | None = None):
     t = Tables(spark, root)
-    base = _id_base(spark, t, out_dir)
+    base = fixed_base(spark, os.path.join(out_dir, "id_base"), lambda: id_high_water(t))
     log_dir = os.path.join(out_dir, "change_log")
     snap_dir = os.path.join(out_dir, "product")
     rejected_dir = os.path.join(out_dir, "rejected")
-    original = t.product.select("product_id", "vendor_id", "name", "current_price",
-                                F.lit(None).cast("bigint").alias("added_seq"))
+    original = ch.with_added_seq(t.product.select("product_id", "vendor_id", "name", "current_price"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ch.parse_changes(batch)
-        write_once(parsed, batch_path(log_dir, batch_id))
-        log = (spark.read.parquet(log_dir).where(F.col("batch_id") <= batch_id)
-               .drop("batch_id").distinct())
-        # Only original products can be named: ids added by the stream lie
-        # above every original id and are never targeted by a change.
-        touched = (parsed.where(F.col("op").isin("update", "delete"))
-                   .select("product_id").where(F.col("product_id").isNotNull()).distinct()
-                   .join(t.product.select("product_id"), "product_id", "left_semi"))
-        history = log.join(touched, "product_id", "left_semi")
-        recomputed = ch.apply_changes(history.where(F.col("op") != "add"),
-                                      t.product.join(touched, "product_id", "left_semi"),
-                                      t.merchant, t.order_line, base, SEQ_FLOOR)
-        added = ch.accepted_adds(ch.add_requests(parsed, t.merchant), base, SEQ_FLOOR).select(
-            "product_id", "vendor_id", "name", "current_price", F.col("seq").alias("added_seq"))
-        prev = _latest_before(spark, snap_dir, batch_id)
-        prev = original if prev is None else prev
-        replaced = touched.unionByName(added.select("product_id"))
-        snapshot = (prev.join(replaced, "product_id", "left_anti")
-                    .unionByName(recomputed).unionByName(added))
-        write_once(snapshot, batch_path(snap_dir, batch_id))
-        outcomes = ch.change_outcomes(log, t.product, t.merchant, t.order_line)
+        write_once(ch.parse_changes(batch), batch_path(log_dir, batch_id))
+        parsed = spark.read.parquet(batch_path(log_dir, batch_id))
+        log = spark.read.parquet(log_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        # An add concerns the product that gets its id.
+        concerns = F.when(F.col("op") == "add", offset_ids("seq", SEQ_FLOOR, base)).otherwise(
+            F.col("product_id"))
+        touched = parsed.select(concerns.alias("product_id")).where("product_id IS NOT NULL").distinct()
+        history = (log.withColumn("_id", concerns)
+                   .join(touched.withColumnRenamed("product_id", "_id"), "_id", "left_semi")
+                   .drop("_id").distinct())
+        added = ch.accepted_adds(ch.add_requests(history, t.merchant), base, SEQ_FLOOR)
+        first = original.join(touched, "product_id", "left_semi").unionByName(
+            added.withColumnRenamed("seq", "added_seq"))
+        changes = history.where("op <> 'add'")
+        recomputed = ch.apply_changes(changes, first, t.merchant, t.order_line, base, SEQ_FLOOR)
+        before = [b for b in batch_ids(spark, snap_dir) if b < batch_id]
+        previous = spark.read.parquet(batch_path(snap_dir, before[-1])) if before else original
+        write_once(previous.join(touched, "product_id", "left_anti").unionByName(recomputed),
+                   batch_path(snap_dir, batch_id))
+        decided = history.unionByName(parsed).distinct()
+        outcomes = ch.change_outcomes(decided, first, t.merchant, t.order_line)
         write_once(outcomes.join(parsed.select("seq"), "seq", "left_semi")
                    .where(F.col("outcome") == "rejected"), batch_path(rejected_dir, batch_id))
 
@@ -89,8 +71,7 @@ def start_catalog_stream(spark: SparkSession, root: str, changes_path: str, out_
 def current_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
     """The product snapshot of the latest batch."""
     snap_dir = os.path.join(out_dir, "product")
-    last = spark.read.parquet(snap_dir).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(batch_path(snap_dir, last)).select(
+    return spark.read.parquet(batch_path(snap_dir, batch_ids(spark, snap_dir)[-1])).select(
         "product_id", "vendor_id", "name", "current_price", "added_seq")
 
 

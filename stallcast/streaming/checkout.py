@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import high_water_mark
 from ..operators import checkout as co
+from ..plans.common import order_id_mark
 from ..session import new_run_dir
 from ..sources.tables import Tables
-from .sources import batch_path, write_once, path_exists, run_available, table_stream
+from .sources import (batch_ids, batch_path, fixed_base, run_available, table_stream,
+                      write_once)
 
 SESSION_FLOOR = 1
 
@@ -28,11 +29,11 @@ def start_checkout_stream(spark: SparkSession, root: str, sessions_path: str, ev
     t = Tables(spark, root)
     outcome_dir = os.path.join(out_dir, "outcomes")
     lines_dir = os.path.join(out_dir, "order_lines")
-    hwm = high_water_mark((t.order_header, "order_id"), (t.order_line, "order_id"))
+    hwm = fixed_base(spark, os.path.join(out_dir, "id_base"), lambda: order_id_mark(t))
 
     def decide_batch(batch: DataFrame, batch_id: int) -> None:
         requests = co.checkout_requests(batch.distinct())
-        if path_exists(spark, outcome_dir):
+        if batch_ids(spark, outcome_dir):
             done = (spark.read.parquet(outcome_dir).where(F.col("batch_id") < batch_id)
                     .select("session_id"))
             requests = requests.join(done, "session_id", "left_anti")

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids, high_water_mark
 from ..operators import loading
+from ..plans.common import item_no_mark, order_id_mark
 from ..session import new_run_dir
 from ..sources.tables import Tables
-from .sources import batch_path, path_exists, run_available, table_stream, write_once
+from .sources import batch_ids, batch_path, run_available, table_stream, write_once
 
 
 def _registry(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    if not path_exists(spark, folder):
+    if not batch_ids(spark, folder):
         return spark.createDataFrame([], schema)
     return (spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
             .drop("batch_id"))
@@ -58,8 +59,7 @@ def start_feed_stream(spark: SparkSession, root: str, feed_path: str, out_dir: s
         new_headers = (ok.where(F.col("kind") == "header")
                        .select("load_id", F.col("seq").alias("header_seq"))
                        .join(known_orders, ["load_id", "header_seq"], "left_anti"))
-        hwm = high_water_mark((t.order_header, "order_id"), (t.order_line, "order_id"),
-                              (known_orders, "order_id"))
+        hwm = max(order_id_mark(t), high_water_mark((known_orders, "order_id")))
         write_once(assign_ids(new_headers, ["load_id", "header_seq"], "order_id", hwm),
                    batch_path(order_ids, batch_id))
         all_orders = (spark.read.parquet(order_ids).where(F.col("batch_id") <= batch_id)
@@ -68,7 +68,7 @@ def start_feed_stream(spark: SparkSession, root: str, feed_path: str, out_dir: s
         known_items = _registry(spark, item_ids, batch_id, "load_id bigint, seq bigint, item_no bigint")
         new_lines = (ok.where(F.col("kind") == "line").select("load_id", "seq")
                      .join(known_items, ["load_id", "seq"], "left_anti"))
-        item_hwm = high_water_mark((t.order_line, "item_no"), (known_items, "item_no"))
+        item_hwm = max(item_no_mark(t), high_water_mark((known_items, "item_no")))
         write_once(assign_ids(new_lines, ["load_id", "seq"], "item_no", item_hwm),
                    batch_path(item_ids, batch_id))
         all_items = (spark.read.parquet(item_ids).where(F.col("batch_id") <= batch_id)
@@ -98,7 +98,7 @@ def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _current(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
-    if not path_exists(spark, path):
+    if not batch_ids(spark, path):
         return None
     return (spark.read.parquet(path).join(_latest(spark, out_dir), ["load_id", "batch_id"])
             .drop("batch_id"))

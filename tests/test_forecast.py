@@ -179,3 +179,13 @@ def test_restock_job_writes_model_metrics_and_forecast(spark, tmp_path):
     assert len(metrics) == 1 and metrics[0]["training_rows"] > 0
     assert spark.read.parquet(os.path.join(model_dir, "coefficients")).where("term = 'intercept'").count() == 1
     assert spark.read.parquet(os.path.join(out, "forecast")).count() == report.count() > 0
+
+
+def test_one_folder_holds_several_model_versions(spark, tmp_path):
+    from stallcast.plans import forecast
+
+    from .conftest import data_dir
+    out = str(tmp_path / "models")
+    dates = (dt.date(2026, 7, 1), dt.date(2025, 9, 1), dt.date(2026, 7, 1))
+    sizes = [forecast.fit_demand_model(spark, data_dir("sf0.001"), d, out).count() for d in dates]
+    assert sizes[0] == sizes[2] and min(sizes) > 8

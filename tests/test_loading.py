@@ -3,6 +3,8 @@ load is not appended twice, and a missing column fails."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def test_feed_is_loaded_once(spark, tmp_path):
     assert ids.distinct().count() == ids.count()
 
 
+def test_interrupted_feed_load_counts_once(spark, tmp_path, monkeypatch):
+    """A run that stops before its ledger entry is repeated as a whole."""
+    out, wanted = str(tmp_path / "feed"), str(tmp_path / "wanted")
+    loading.load_order_feed(spark, data_dir("sf0.001"), wanted)
+    loading.load_order_feed(spark, data_dir("sf0.001"), out)
+    os.rename(f"{out}/loaded_loads", f"{out}/_never_written")
+    loading.load_order_feed(spark, data_dir("sf0.001"), out)
+    for table in ("order_header", "order_line", "rejected"):
+        assert loading.loaded(spark, out, table).count() == loading.loaded(spark, wanted, table).count()
+
+
 def test_feed_links_lines_to_latest_header(spark):
     # Made-up feed: file order differs from seq order; load 2 starts with a line.
     rows = [(1, 3, "line"), (1, 1, "header"), (1, 2, "line"), (1, 5, "line"), (1, 4, "header"),

@@ -55,6 +55,7 @@ CASES = [
     (forecast_jobs.restock_report, forecast.RESTOCK_REPORT_SQL),
     (forecast_jobs.restock_next_market, forecast.RESTOCK_NEXT_MARKET_SQL),
     (forecast_jobs.restock_flag_counts, forecast.RESTOCK_FLAG_COUNTS_SQL),
+    (forecast_jobs.restock_vendor_market, forecast.RESTOCK_VENDOR_MARKET_SQL),
     (quality_jobs.row_rule_violations, quality.ROW_RULE_VIOLATIONS_SQL),
     (quality_jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     (quality_jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
