@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+from ..sources.tables import materialize
+
 # Largest side (rows) that is ever broadcast on purpose.  Dimension tables
 # that grow with the data are left to the planner's own size threshold and
 # to adaptive execution instead.
@@ -16,3 +19,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     ``max_rows`` rows; otherwise return it unchanged (shuffle join)."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def splittable(df: DataFrame) -> DataFrame:
+    """An aggregated join side, written once and read back.
+
+    A join on the aggregation's own keys would reuse its partitioning, and
+    then adaptive execution cannot split a hot key on the other side.  The
+    written table is broadcast if its files are small, and else gets a
+    shuffle of its own, which leaves the hot key free to be split."""
+    return materialize(df.sparkSession, df, new_run_dir(df.sparkSession, "join-side"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import broadcast_if_small, splittable
 from ..functions.text import strip_unicode
 
 
@@ -135,7 +135,7 @@ def match_login_emails(web_session: DataFrame, shopper: DataFrame) -> DataFrame:
     registered = (shopper.where(F.col("email").isNotNull())
                   .groupBy(F.lower("email").alias("email"))
                   .agg(F.min(F.struct("customer_id", "name")).alias("_best")))
-    return (typed.join(registered, "email")
+    return (typed.join(splittable(registered), "email")
             .select("session_id", "email", F.col("_best.customer_id").alias("customer_id"),
                     F.col("_best.name").alias("name")))
 

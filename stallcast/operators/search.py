@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import broadcast_if_small, splittable
 from ..functions.text import contains_pattern
 
 MIN_FRAGMENT = 3
@@ -112,7 +112,7 @@ def search_hit_counts(search_log: DataFrame, product: DataFrame, merchant: DataF
     """Number of matching products for every logged search (0 if none)."""
     counts = (search_products(search_log, product, merchant)
               .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))
-    return (search_log.join(counts, "term", "left")
+    return (search_log.join(splittable(counts), "term", "left")
             .select("search_id", "session_id", "term",
                     F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")))
 

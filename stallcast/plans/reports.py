@@ -69,7 +69,7 @@ def sales_reports(spark: SparkSession, root: str, out_dir: str | None = None) ->
     vendors = sales.vendor_leaderboard(lines, product, merchant)
     long = sales.sales_reports_long(best, weather, vendors)
     path = os.path.join(out_dir, "reports")
-    long.repartition("report").write.partitionBy("report").parquet(path)
+    long.write.partitionBy("report").parquet(path)
     for frame in (product, merchant, market):
         frame.unpersist()
     return spark.read.schema(long.schema).parquet(path).select(*long.columns)

@@ -31,3 +31,34 @@ def test_feed_ids_ignore_partitioning(spark, tmp_path):
     ids_a = sorted(map(tuple, spark.read.parquet(str(tmp_path / "a" / "order_line")).collect()))
     ids_b = sorted(map(tuple, spark.read.parquet(str(tmp_path / "b" / "order_line")).collect()))
     assert ids_a == ids_b
+
+
+def test_a_busy_login_email_is_split_over_tasks(spark):
+    """Made-up sessions, half of them of one shopper, without broadcasts."""
+    from pyspark.sql import functions as F
+    from stallcast.operators.catalog import match_login_emails
+    sessions = spark.range(40000, numPartitions=16).select(
+        F.col("id").alias("session_id"),
+        F.when(F.col("id") % 2 == 0, "Hot@shop.example").otherwise(
+            F.concat("id", F.lit("@shop.example"))).alias("login_email"))
+    shoppers = sessions.where("session_id > 0").select(
+        F.col("session_id").alias("customer_id"), F.lit("x").alias("name"),
+        F.col("login_email").alias("email"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = match_login_emails(sessions, shoppers)
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 40000
+    assert {r["customer_id"] for r in rows if r["email"] == "hot@shop.example"} == {2}
+    assert "skew=true" in plan
