@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import backtest
 from ..operators import forecast as fc
 from ..operators.sales import valid_lines
 from ..session import new_run_dir
@@ -149,6 +150,25 @@ def restock_flag_counts(spark: SparkSession, root: str,
     return fc.flag_counts(_restock(spark, root, as_of, fc.upcoming))
 
 
+def forecast_accuracy(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    """How far the forecast would have been off at every market before
+    ``as_of``, had it been made on that day from earlier markets only.
+
+    Writes forecast and units sold per market and product to
+    ``past_forecasts``."""
+    out_dir = out_dir or new_run_dir(spark, "forecast-accuracy")
+    history = _history(Tables(spark, root), as_of)
+    features = history.select("product_id", "market_id", "market_date",
+                              *fc.DEFAULT_SPEC.expressions(), "total_qty")
+    features = materialize(spark, features, os.path.join(out_dir, "training_rows"))
+    sums = materialize(spark, backtest.sums_over_time(features), os.path.join(out_dir, "sums_over_time"))
+    forecasts = backtest.past_forecasts(features, sums, backtest.models_over_time(sums))
+    return backtest.forecast_accuracy(
+        materialize(spark, forecasts, os.path.join(out_dir, "past_forecasts")))
+
+
 __all__ = ["demand_history", "demand_features", "product_average_demand", "train",
            "fit_demand_model", "model_metrics", "predict_demand", "restock_report",
-           "restock_next_market", "restock_vendor_market", "restock_flag_counts"]
+           "restock_next_market", "restock_vendor_market", "restock_flag_counts",
+           "forecast_accuracy"]

@@ -8,6 +8,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from stallcast.operators import backtest
 from stallcast.operators import forecast as fc
 
 # Made-up market calendar and sales for the test.
@@ -189,3 +190,34 @@ def test_one_folder_holds_several_model_versions(spark, tmp_path):
     dates = (dt.date(2026, 7, 1), dt.date(2025, 9, 1), dt.date(2026, 7, 1))
     sizes = [forecast.fit_demand_model(spark, data_dir("sf0.001"), d, out).count() for d in dates]
     assert sizes[0] == sizes[2] and min(sizes) > 8
+
+
+def test_past_forecasts_match_a_dense_fit_on_earlier_markets(spark):
+    rng = np.random.default_rng(11)
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=7 * (i // 2)) for i in range(14)]
+    rows = []
+    for market, day in enumerate(days):
+        weather, place = np.eye(4, 3, dtype=int)[rng.integers(4)], np.eye(3, 2, dtype=int)[rng.integers(3)]
+        event = int(rng.integers(2))
+        for p in range(6):
+            if rng.random() < 0.6 and (p < 5 or market > 9):  # product 5 is new
+                rows.append((p, market, day, *map(int, weather), *map(int, place), event, day.month,
+                             int(rng.integers(1, 30))))
+    columns = ["product_id", "market_id", "market_date", *fc.DEFAULT_SPEC.columns(), "total_qty"]
+    features = spark.createDataFrame(rows, columns)
+    sums = backtest.sums_over_time(features).persist()
+    found = {(r.product_id, r.market_id): r for r in backtest.past_forecasts(
+        features, sums, backtest.models_over_time(sums)).collect()}
+    assert len(found) == len(rows)
+    for row in rows:
+        earlier = [r for r in rows if r[2] < row[2]]
+        r = found[row[0], row[1]]
+        assert (r.units, r.training_rows) == (row[-1], len(earlier))
+        if not earlier:
+            assert r.forecast is None
+            continue
+        x = np.array([[*e[3:10], *[e[0] == p for p in range(6)]] for e in earlier], float)
+        y = np.array([e[-1] for e in earlier], float)
+        b = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-9)[0]
+        score = y.mean() + (np.array([*row[3:10], *[row[0] == p for p in range(6)]], float) - x.mean(axis=0)) @ b
+        assert r.forecast == pytest.approx(max(score, 0), rel=1e-6, abs=1e-7)
