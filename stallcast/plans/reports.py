@@ -57,8 +57,12 @@ def sales_reports(spark: SparkSession, root: str, out_dir: str | None = None) ->
     in one job, partitioned by report so that each is its own table under
     ``out_dir/reports/report=<name>``; the stacked long table is returned.
     """
-    out_dir = out_dir or new_run_dir(spark, "sales-reports")
-    t = Tables(spark, root)
+    return write_reports(Tables(spark, root), out_dir or new_run_dir(spark, "sales-reports"))
+
+
+def write_reports(t: Tables, out_dir: str) -> DataFrame:
+    """The three reports over the given tables, see ``sales_reports``."""
+    spark = t.spark
     lines = materialize(spark, _lines(t), os.path.join(out_dir, "snapshot", "lines"))
     product = t.product.select("product_id", "vendor_id", "name").cache()
     merchant = t.merchant.select("vendor_id", "name").cache()

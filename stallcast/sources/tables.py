@@ -48,6 +48,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with other rows for the given tables."""
+        other = Tables(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
+
 
 MARKS = "high_water_marks"
 
@@ -62,10 +68,11 @@ def stored_mark(t: Tables, key: str) -> int:
     return int(marks.agg(F.max("high_water")).first()[0] or 0)
 
 
-def write_marks(spark: SparkSession, folder: str, marks: list[tuple[str, str, int]]) -> None:
+def write_marks(spark: SparkSession, folder: str, marks: list[tuple[str, str, int]],
+                mode: str = "errorifexists") -> None:
     """Record (table, key column, highest id) beside the tables in ``folder``."""
     spark.createDataFrame(marks, "table_name string, key_column string, high_water bigint") \
-        .write.parquet(os.path.join(folder, MARKS))
+        .write.mode(mode).parquet(os.path.join(folder, MARKS))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
