@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from stallcast.operators.carts import cart_state
+from stallcast.operators.catalog import match_login_emails
 from stallcast.plans import catalog, loading, reports
 
 from .conftest import data_dir
@@ -28,22 +32,14 @@ def test_feed_ids_ignore_partitioning(spark, tmp_path):
     a = _run(spark, 2, loading.load_order_feed, root, str(tmp_path / "a"))
     b = _run(spark, 9, loading.load_order_feed, root, str(tmp_path / "b"))
     assert a == b
-    ids_a = sorted(map(tuple, spark.read.parquet(str(tmp_path / "a" / "order_line")).collect()))
-    ids_b = sorted(map(tuple, spark.read.parquet(str(tmp_path / "b" / "order_line")).collect()))
+    ids_a, ids_b = (sorted(map(tuple, loading.loaded(spark, str(tmp_path / run), "order_line").collect()))
+                    for run in ("a", "b"))
     assert ids_a == ids_b
 
 
-def test_a_busy_login_email_is_split_over_tasks(spark):
-    """Made-up sessions, half of them of one shopper, without broadcasts."""
-    from pyspark.sql import functions as F
-    from stallcast.operators.catalog import match_login_emails
-    sessions = spark.range(40000, numPartitions=16).select(
-        F.col("id").alias("session_id"),
-        F.when(F.col("id") % 2 == 0, "Hot@shop.example").otherwise(
-            F.concat("id", F.lit("@shop.example"))).alias("login_email"))
-    shoppers = sessions.where("session_id > 0").select(
-        F.col("session_id").alias("customer_id"), F.lit("x").alias("name"),
-        F.col("login_email").alias("email"))
+def _run_without_broadcasts(spark, job):
+    """The rows and the executed plan of ``job()`` when no side is broadcast
+    and small partitions already count as skewed."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -53,12 +49,36 @@ def test_a_busy_login_email_is_split_over_tasks(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        found = match_login_emails(sessions, shoppers)
-        rows = found.collect()
-        plan = found._jdf.queryExecution().executedPlan().toString()
+        found = job()
+        return found.collect(), found._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_busy_login_email_is_split_over_tasks(spark):
+    """Made-up sessions, half of them of one shopper."""
+    sessions = spark.range(40000, numPartitions=16).select(
+        F.col("id").alias("session_id"),
+        F.when(F.col("id") % 2 == 0, "Hot@shop.example").otherwise(
+            F.concat("id", F.lit("@shop.example"))).alias("login_email"))
+    shoppers = sessions.where("session_id > 0").select(
+        F.col("session_id").alias("customer_id"), F.lit("x").alias("name"),
+        F.col("login_email").alias("email"))
+    rows, plan = _run_without_broadcasts(spark, lambda: match_login_emails(sessions, shoppers))
     assert len(rows) == 40000
     assert {r["customer_id"] for r in rows if r["email"] == "hot@shop.example"} == {2}
     assert "skew=true" in plan
+
+
+def test_a_busy_session_is_split_over_tasks(spark):
+    """Made-up cart events, half of them of session 0, which clears halfway."""
+    events = spark.range(40000, numPartitions=16).select(
+        F.col("id").alias("event_id"), F.timestamp_seconds("id").alias("ts"),
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("session_id"),
+        F.when(F.col("id") == 20000, "clear").otherwise("add").alias("op"),
+        (F.col("id") % 1000).alias("product_id"), F.lit(1).alias("qty"))
+    rows, plan = _run_without_broadcasts(spark, lambda: cart_state(events))
+    busy = [r.qty for r in rows if r.session_id == 0]
+    assert len(rows) == 20500 and len(busy) == 500 and sum(busy) == 9999
+    assert "skew=true" in plan
