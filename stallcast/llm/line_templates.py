@@ -94,9 +94,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     found = written(recurring_lines(docs), "lines-to-drop").select(
         F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     found = small_side(found, 64 + 8 * F.size("_lines"))
-    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(
-        _without(docs["text"], F.col("_lines")))
-    return docs.join(found, docs["doc_id"] == F.col("_id"), "left").select(
+    text = F.when(found["_lines"].isNull(), docs["text"]).otherwise(
+        _without(docs["text"], found["_lines"]))
+    return docs.join(found, docs["doc_id"] == found["_id"], "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -27,8 +27,11 @@ ODD = [None, "", " ", "\n\n", "word", "one two three", "a\tb  c\n", "é 😀 ña
 @pytest.fixture(scope="module")
 def odd(spark):
     """Odd texts, a repeated row and extra columns with clashing names."""
-    rows = [(i, t, "n", 1) for i, t in enumerate([*ODD, " ".join(map(str, range(3000)))])]
-    return spark.createDataFrame(rows, "doc_id long, text string, words string, fingerprint int")
+    names = ("words", "fingerprint", "component_id", "spans", "terms", "lines", "leaf", "document", "n_words",
+             "rejected_by", "_id", "_lines", "_spans", "start", "ids", "item_id", "html")
+    rows = [(i, t, *[None if i % 2 else 1] * len(names))
+            for i, t in enumerate([*ODD, " ".join(map(str, range(3000)))])]
+    return spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +64,7 @@ def test_terms_that_disclose_an_address_are_removed_only_beside_it(spark, odd, e
     masked = [r.text for r in personal_data.sanitise(docs(spark, *texts, *clean)).orderBy("doc_id").collect()]
     assert masked[0] == "one filler call  at [email] about one today" and masked[3:] == clean
     assert personal_data.find_personal_data(odd).count() == len(ODD) + 1
+    assert sorted(map(str, personal_data.sanitise(odd).collect())) == sorted(map(str, odd.collect()))
     assert personal_data.find_personal_data(empty).count() == 0
 
 
@@ -215,3 +219,19 @@ def test_archives_round_trip_and_salvage(spark):
         found = list(warc.read_records(io.BytesIO(data)))
         assert [bool(r.problem) for r in found] == [False, True, False, False]
         assert sum(r.length for r in found) == len(data)
+
+
+def test_rows_without_an_id_and_repeated_rows_have_a_defined_result(spark):
+    """Rows without doc_id, and one row twice."""
+    text = "one line that three rows of this table have in common"
+    rows = [(None, text), (None, text), (4, text), (4, text), (5, f"{text}\nand a line of its own here")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(table).count() == 5
+    assert quality_rules.assess(table).count() == personal_data.find_personal_data(table).count() == 5
+    groups = simhash.near_duplicates(table)
+    assert groups.count() == 5 and groups.where("component_id IS NULL OR component_id < 4").count() == 0
+    pieces = packing.pack(table, token_ids.vocabulary(packing.VOCABULARY))
+    assert pieces.where("start = 0").count() == 5
+    items = spark.createDataFrame([(1, text), (1, text), (None, text)], "item_id long, text string")
+    found = decontamination.find_items(table, items).collect()
+    assert len(found) == 10 and {r.item_id for r in found} == {1, None}
