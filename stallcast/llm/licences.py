@@ -1,10 +1,15 @@
-"""Licences of documents, recognised sentence by sentence.
+"""Licences of documents, recognised by their texts and notices.
 
-Sentences are normalised (lower case, letters and digits only) and looked up
-in a table of known licence sentences.  The sequence of their identifiers is
-matched against ordered rules, longest first: a full licence text needs its
-sentences in order, a notice needs one.  Text between known sentences does
-not matter.  Only documents with a word that licences use leave the JVM.
+Texts are normalised (lower case, letters and digits only, single blanks), so
+line breaks, punctuation and comment signs do not matter.  Two things count:
+
+* known sentences of licence texts.  Only their fixed words are compared;
+  owners' names and years may stand around or between them.  Ordered rules say
+  which sentences, in order, prove which licence.
+* notices: words such as "licensed under the terms of", followed by one or
+  more names of licences with their versions.
+
+Only documents with a word that licences use leave the JVM.
 """
 
 from __future__ import annotations
@@ -18,108 +23,180 @@ from pyspark.sql import functions as F
 
 from stallcast.llm.common import map_arrow, read_corpus
 
-# Known sentences by identifier, as the public licence texts and their usual
-# notices have them.
+# Known sentences by identifier, as patterns of normalised text.
 SENTENCES = {
-    "apache-notice": ["Licensed under the Apache License, Version 2.0.",
-                      "This work is licensed under the Apache License, Version 2.0.",
-                      'Licensed under the Apache License, Version 2.0 (the "License");'
-                      " you may not use this file except in compliance with the License."],
-    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "apache-as-is": ["Unless required by applicable law or agreed to in writing, software distributed"
-                     ' under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR'
-                     " CONDITIONS OF ANY KIND, either express or implied."],
-    "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.",
-                   "This project is licensed under the MIT License."],
-    "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-                  ' software and associated documentation files (the "Software"), to deal in the Software'
-                  " without restriction, including without limitation the rights to use, copy, modify,"
-                  " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
-                  " permit persons to whom the Software is furnished to do so, subject to the following"
-                  " conditions:"],
-    "mit-condition": ["The above copyright notice and this permission notice shall be included in all"
-                      " copies or substantial portions of the Software."],
-    "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are"
-                  " permitted provided that the following conditions are met:"],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used"
-                  " to endorse or promote products derived from this software without specific prior"
-                  " written permission."],
-    "gpl-3-notice": ["This work is licensed under the GNU General Public License, version 3.",
-                     "Licensed under the GNU General Public License, version 3."],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms"
-                  " of the GNU General Public License as published by the Free Software Foundation, either"
-                  " version 3 of the License, or (at your option) any later version."],
-    "cc-by-notice": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
-    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
-    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "all-rights": ["All rights reserved."],
+    "apache-copy": r"you may obtain a copy of the license at https? www apache org licenses license 2 0",
+    "apache-as-is": r"software distributed under the license is distributed on an as is basis without"
+                    r" warranties or conditions of any kind",
+    "apache-1-names": r"the names? apache(?: \w+){1,8} must not be used to endorse or promote products",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software"
+                 r" and associated documentation files the software to deal in the software without restriction",
+    "mit-condition": r"the above copyright notice and this permission notice(?: including the next paragraph)?"
+                     r" shall be included in all copies or substantial portions of the software",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or"
+                 r" without fee is hereby granted",
+    "isc-condition": r"provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
+    "bsd-names": r"may(?: not)? be used to endorse or promote products derived from this software without",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial"
+                  r" applications and to alter it and redistribute it freely",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy"
+                   r" of the software and accompanying documentation covered by this license",
+    "unlicense-grant": r"this is free and unencumbered software released into the public domain",
+    "cc0-waiver": r"waived all copyright and related or neighbou?ring rights to|creativecommons org publicdomain zero",
+    "gpl-1-title": r"gnu general public license version 1 february 1989",
+    "gpl-2-title": r"gnu general public license version 2 june 1991",
+    "gpl-3-title": r"gnu general public license version 3 29 june 2007",
+    "lgpl-2-title": r"gnu library general public license version 2 june 1991",
+    "lgpl-2.1-title": r"gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3-title": r"gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": r"gnu affero general public license version 3 19 november 2007",
+    "apache-title": r"apache license version 2 0 january 2004",
+    "mpl-1.1-title": r"mozilla public license version 1 1 1 definitions",
+    "mpl-2-title": r"mozilla public license version 2 0 1 definitions",
+    "all-rights": r"all rights reserved",
 }
 # Licence and the sentences that prove it, in order; earlier rules go first
 # and use up their sentences.
 RULES = (
-    ("Apache-2.0", ("apache-notice", "apache-copy", "apache-as-is")),
     ("MIT", ("mit-grant", "mit-condition")),
+    ("MIT-0", ("mit-grant",)),
+    ("ISC", ("isc-grant", "isc-condition")),
+    ("0BSD", ("isc-grant",)),
+    ("Apache-1.1", ("bsd-grant", "apache-1-names")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant",)),
-    ("GPL-3.0-or-later", ("gpl-grant",)),
-    ("GPL-3.0-only", ("gpl-3-notice",)),
-    ("Apache-2.0", ("apache-notice",)),
-    ("MIT", ("mit-notice",)),
-    ("CC-BY-4.0", ("cc-by-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
-    ("proprietary", ("all-rights",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("GPL-1.0-only", ("gpl-1-title",)),
+    ("GPL-2.0-only", ("gpl-2-title",)),
+    ("GPL-3.0-only", ("gpl-3-title",)),
+    ("LGPL-2.0-only", ("lgpl-2-title",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-title",)),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("AGPL-3.0-only", ("agpl-3-title",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("MPL-1.1", ("mpl-1.1-title",)),
+    ("MPL-2.0", ("mpl-2-title",)),
+)
+GNU = ("GPL", "LGPL", "AGPL")
+
+_CC = r"(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)"
+_NC, _SA = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)"
+_ND = r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)"
+# Families of licences: name, pattern of what notices call it, versions.
+# A notice without a version gives the family's name alone.
+FAMILIES = (
+    ("AGPL", r"(?:gnu )?(?:affero general public licen[cs]e|agpl)", "1.0 3.0"),
+    ("LGPL", r"(?:gnu )?(?:(?:lesser|library)(?: or lesser)? general public licen[cs]e|lgpl)", "2.0 2.1 3.0"),
+    ("GPL", r"(?:gnu )?(?:general public licen[cs]e|gpl)", "1.0 2.0 3.0"),
+    ("Apache", r"apache(?: software)?(?: licen[cs]e|(?= v?\d))", "1.0 1.1 2.0"),
+    ("MPL", r"mozilla public licen[cs]e|mpl", "1.0 1.1 2.0"),
+    ("EPL", r"eclipse public licen[cs]e|epl", "1.0 2.0"),
+    ("EUPL", r"european union public licen[cs]e|eupl", "1.0 1.1 1.2"),
+    ("Artistic", r"artistic licen[cs]e|artistic(?= \d)", "1.0 2.0"),
+    ("CC-BY-NC-SA", _CC + _NC + _SA, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC-ND", _CC + _NC + _ND, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC", _CC + _NC, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-SA", _CC + _SA, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-ND", _CC + _ND, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY", _CC, "1.0 2.0 2.5 3.0 4.0"),
+    ("CC0-1.0", r"(?:creative commons )?cc ?0(?: 1 0)?|creative commons zero", ""),
+    ("0BSD", r"0bsd|(?:bsd )?(?:0|zero) clause(?: bsd)?", ""),
+    ("BSD-2-Clause", r"bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|free) ?bsd", ""),
+    ("BSD-3-Clause", r"bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd", ""),
+    ("BSD-4-Clause", r"bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd", ""),
+    ("BSD", r"bsd", ""),
+    ("MIT-0", r"mit 0|mit no attribution", ""),
+    ("MIT", r"mit(?: x11)?|expat", ""),
+    ("ISC", r"isc", ""),
+    ("Unlicense", r"unlicense", ""),
+    ("Zlib", r"zlib", ""),
+    ("BSL-1.0", r"boost software licen[cs]e|bsl 1 0", ""),
 )
-# Every known sentence has one of these words.
-MARKS = "(?i)licen[cs]e|permission|permitted|redistribute|warranties|rights reserved"
-HAS_MARK = re.compile(MARKS).search
-SENTENCE_END = re.compile(r"(?<=[.!?:])\s+").split
+_VERSION = r"(?:version |v ?)?(\d)(?: (\d)\b)?"
+NAME = re.compile(
+    rf"(?:{_VERSION} of the )?(?:" + "|".join(f"({words})" for _, words, _ in FAMILIES) + r")(?=\b|v?\d)"
+    r"(?: licen[cs]e)?(?: (?:a?gpl|lgpl|mpl)(?= ?v?\d))?(?: as published by the free software foundation)?(?: either)?"
+    rf"(?: ?{_VERSION}\b)?(?: of the licen[cs]e)?(?: only)?"
+    r"( or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?)?")
+_FILLER = r"(?:(?:the|terms|and|conditions|of|an?|either|both|this|under) )*"
+_ANY = "|".join(words for _, words, _ in FAMILIES)
+# What stands between two names in one notice.
+NEXT = re.compile(rf"(?: licen[cs]es?)?(?: (?:international|unported|generic))? (?:and|or) {_FILLER}")
+NOTICE = (r"(?:(?<!not )(?:(?:re|dual )?licen[cs]e[ds]|released|distributed|available|published|provided|covered"
+          r"|shared|offered|modify it)(?: \w+){0,4}? under|subject to|bound by|spdx licen[cs]e identifier) "
+          rf"{_FILLER}(?=(?:(?:version |v ?)?\d(?: \d)? of the )?(?:{_ANY})(?:\b|v?\d))"
+          r"|(?=creativecommons org licenses by)")
+FIND = re.compile(r"\b(?:" + "|".join(f"({words})" for words in SENTENCES.values()) + f"|({NOTICE}))")
+# Every sentence and notice has one of these words.
+MARKS = (r"(?i)licen[cs]|permission|permitted|rights\W+reserved|public\W*domain|neighbou?ring\W+rights"
+         r"|subject\W+to|bound\W+by"
+         r"|(?:released|distributed|available|published|provided|covered|shared|offered|modify\W+it)\W+(?:\w+\W+){0,4}?under\b")
 NO_WORD = re.compile(r"[\W_]+")
+OR_LATER = re.compile(r"(?<=\d)\+")
 
 
-def _normal(sentence: str) -> str:
-    return NO_WORD.sub(" ", sentence.lower()).strip()
+def _normal(text: str) -> str:
+    return NO_WORD.sub(" ", OR_LATER.sub(" or later ", text).lower())
 
 
-KNOWN = {_normal(text): name for name, texts in SENTENCES.items() for text in texts}
-LONGEST = max(map(len, KNOWN))
+def _licence(name: re.Match) -> str:
+    """The licence that a match of ``NAME`` stands for."""
+    groups = name.groups()
+    family, _, versions = FAMILIES[next(i for i, g in enumerate(groups[2:]) if g)]
+    major, minor = groups[-3:-1] if groups[-3] else groups[:2]
+    version = f"{major}.{minor or 0}"
+    if version not in versions.split():
+        return family
+    if family in GNU:
+        return f"{family}-{version}-{'or-later' if groups[-1] else 'only'}"
+    return f"{family}-{version}"
 
 
 def known_sentences(text: str) -> Iterator[str]:
-    """Identifiers of the known sentences in text order.  A sentence can run
-    over several lines, and can begin or end with a line where the text
-    around it has no full stop."""
-    for part in filter(HAS_MARK, SENTENCE_END(text)):
-        lines = [line for line in map(_normal, part.split("\n")) if line]
-        at = 0
-        while at < len(lines):
-            joined, after, name = "", at + 1, None
-            for i in range(at, len(lines)):
-                joined = f"{joined} {lines[i]}" if joined else lines[i]
-                if len(joined) > LONGEST:
-                    break
-                if joined in KNOWN:
-                    after, name = i + 1, KNOWN[joined]
-            if name:
-                yield name
-            at = after
+    """Identifiers of the known sentences in text order; a notice's is the
+    licence with ``-notice`` behind it."""
+    text, at = _normal(text), 0
+    names = list(SENTENCES)
+    while found := FIND.search(text, at):
+        at = max(found.end(), at + 1)
+        if found.lastindex <= len(names):
+            yield names[found.lastindex - 1]
+            continue
+        name = NAME.match(text, found.end())
+        while name:
+            yield f"{_licence(name)}-notice"
+            at = name.end()
+            more = NEXT.match(text, at)
+            name = more and NAME.match(text, more.end())
 
 
 def match_rules(names: list[str]) -> list[str]:
-    """Licences whose sentences occur in order, each once."""
-    found = []
+    """Licences whose sentences occur in order, then those of notices, each
+    once.  The text of a GNU licence names its relatives and shows a sample
+    notice, so GNU notices behind its title are no statements.  Without any
+    licence, reserved rights make a text proprietary."""
+    titles = [i for i, n in enumerate(names) if n.endswith("-title") and "gpl" in n]
+    notices = [n.removesuffix("-notice") for i, n in enumerate(names) if n.endswith("-notice")
+               and not (titles and i > titles[0] and n.split("-")[0] in GNU)]
+    reserved, found = "all-rights" in names, []
     for licence, needed in RULES:
         rest = iter(names)
         if all(name in rest for name in needed):
             found.append(licence)
             names = [n for n in names if n not in needed]
-    return list(dict.fromkeys(found))
+    return list(dict.fromkeys(found + notices)) or ["proprietary"] * reserved
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, licences, sentences) of the documents with a known
-    licence: its names in the order of the rules, each once, and the
-    identifiers of all known sentences in text order.
+    licence: its names, each once, and the identifiers of all known sentences
+    and notices in text order.
 
     NULL and empty texts have no licence; repeated rows are judged each by
     itself.

@@ -187,13 +187,32 @@ def test_benchmark_items_are_found_with_a_few_edits(spark, odd, empty):
 
 
 def test_licences_need_their_sentences_in_order(spark, odd, empty):
-    text = licences.SENTENCES["mit-grant"][0].replace("obtaining a", "obtaining\na") + "\n\n" + \
-        licences.SENTENCES["mit-condition"][0]
+    text = ("Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and"
+            ' associated documentation files (the "Software"), to deal in the Software without restriction, including'
+            " more.\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or"
+            " substantial portions of the Software.")
     found = licences.find_licences(docs(spark, text, "words\nReleased under the MIT License.\nmore", "a license"))
     assert {r.doc_id: r.licences for r in found.collect()} == {0: ["MIT"], 1: ["MIT"]}
     assert licences.find_licences(odd).count() == licences.find_licences(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that:"
+     "\nNeither the name of Sample Inc. nor the names of its contributors may be used to endorse or promote products"
+     "\nderived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License as"
+     " published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later"
+     " version.", ["LGPL-2.1-or-later"]),
+    ("Licensed under GPLv2+.", ["GPL-2.0-or-later"]), ("Released under the GNU AGPL, version 3", ["AGPL-3.0-only"]),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("Released under the ISC license or CC0.", ["ISC", "CC0-1.0"]), ("Released under the Unlicense", ["Unlicense"]),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Released under mitigation", []), ("It is not licensed under the MIT License", [])])
+def test_licence_families_versions_and_owners(text, expected):
+    assert re.search(licences.MARKS, text)
+    assert licences.match_rules(list(licences.known_sentences(text))) == expected
+
+
 def test_page_text_without_site_template(spark):
     def page(i: int, body: str) -> tuple:
         return i, f"https://a.example/{i}", f"<body><div>Shop &amp; save<p>today</div>{body}</body>"
