@@ -2,15 +2,17 @@
 
 As in log parsing, a line descends a tree of fixed depth: first by its number
 of words, then by its leading words.  Words with digits are variable fields.
-In a leaf with several different lines, a word is constant if over half of
-the different lines have it in that place; other words are variable too.  A
-line that is made of constants for the most part has the leaf's template, any
-other line is a template of its own.
-
-Templates that occur in ``LEAST_DOCUMENTS`` documents or more are dropped
-everywhere but in the document with the smallest id, so a text that whole
-documents share survives once.  Lines are counted by hashes; the text itself
-is only joined with the list of lines to drop.
+A leaf can hold several templates and ordinary lines besides.  What is constant
+shows in how many different lines of the leaf have a word in its place: a
+template's constants are in all its lines, its fields differ.  So the words of
+a line that are shared most, ``LEAST_CONSTANT`` percent of it or more, are its
+template.  Lines made of words that over half of the leaf's lines have belong
+together even if each differs in another place.  Any other line is a template
+of its own.
+
+Templates that occur in ``LEAST_DOCUMENTS`` documents or more are dropped everywhere but in the document with the smallest id, so a text
+that whole documents share survives once.  Lines are counted by hashes; the
+text itself is only joined with the list of lines to drop.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ LEADING_WORDS = 4
 LEAST_DOCUMENTS = 3
 # Shorter lines, such as headings, are never dropped.
 LEAST_WORDS = 3
-# Share of a line's words that its leaf's template must keep, in percent.
+# Share of a line's words that its template must keep, in percent.
 LEAST_CONSTANT = 80
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line, leaf, masked, own): one per line; ``masked`` has
-    single blanks and variable fields as ``<*>``, ``own`` is its hash."""
+    """Rows (doc_id, line, leaf, masked, own): one per line; ``masked``
+    has single blanks and variable fields as ``<*>``, ``own`` is its hash."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     fields = F.transform(words(F.col("value")), lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
     # Most lines have neither digits nor irregular blanks and stay as they are.
@@ -43,24 +45,31 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64(n_words, F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"))
 
 
-def _leaf_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows (own, leaf) of the lines that have the template of their leaf."""
+def _shared_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows (own, common) of the lines that can share a template with others."""
     busy = written(lines.groupBy("leaf").agg(
         F.count("*").alias("n"), F.min("own").alias("a"), F.max("own").alias("b"),
     ).where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("a") != F.col("b"))).select("leaf"), "leaves")
     busy = small_side(busy, F.lit(64))
-    different = _lines(docs).join(busy, "leaf").select("leaf", "own", F.transform(
-        F.split("masked", " "), lambda w, i: F.xxhash64(w, i)).alias("places")).distinct()
-    different = written(different, "leaf-lines")
+    # All lines of a leaf have its leading words; only the others are compared.
+    parts = F.split("masked", " ")
+    different = _lines(docs).join(busy, "leaf").select(
+        "leaf", "own", F.size(parts).alias("size"), F.transform(
+            F.slice(parts, LEADING_WORDS + 1, F.size(parts)), lambda w, i: F.xxhash64(w, i)).alias("places"))
+    different = written(different.dropDuplicates(["leaf", "own"]), "leaf-lines")
+    needed = F.ceil(F.col("size") * LEAST_CONSTANT / 100).cast("int") - LEADING_WORDS
+    short = different.where(needed <= 0).select("own", F.col("leaf").alias("common"))
+    placed = different.where(needed > 0).select("leaf", "own", "size", F.explode("places").alias("place"))
     lines_in = different.groupBy("leaf").agg(F.count("*").alias("n"))
-    placed = different.select("leaf", "own", F.size("places").alias("size"),
-                              F.explode("places").alias("place"))
-    constant = (placed.groupBy("leaf", "place").agg(F.count("*").alias("having"))
-                .where("having > 1").join(lines_in, "leaf").where("2 * having > n")
-                .select("leaf", "place"))
-    return (placed.join(constant, ["leaf", "place"]).groupBy("leaf", "own")
-            .agg(F.count("*").alias("kept"), F.first("size").alias("size"))
-            .where(F.col("kept") * 100 >= F.col("size") * LEAST_CONSTANT).select("own", "leaf"))
+    having = (placed.groupBy("leaf", "place").agg(F.count("*").alias("having")).where("having > 1")
+              .join(lines_in, "leaf").select("leaf", "place", "having", (2 * F.col("having") > F.col("n")).alias("most")))
+    shared = (placed.join(having, ["leaf", "place"]).groupBy("leaf", "own", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("having", "place")), asc=False).alias("shared"),
+                   F.count_if("most").alias("kept")).where(F.size("shared") >= needed))
+    least = F.element_at("shared", needed)["having"]
+    constants = F.sort_array(F.transform(F.filter("shared", lambda s: s["having"] >= least), lambda s: s["place"]))
+    return short.union(shared.select("own", F.when(F.col("kept") >= needed, F.col("leaf")).otherwise(
+        F.xxhash64("leaf", constants))))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -72,13 +81,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = written(_lines(docs).drop("masked"), "lines")
-    shared = written(_leaf_templates(docs, lines), "templates").withColumnRenamed("leaf", "common")
+    shared = written(_shared_templates(docs, lines), "templates")
     placed = lines.join(shared, "own", "left").select(
         "doc_id", "line", F.coalesce("common", "own").alias("template"))
     placed = written(placed, "placed-lines")
     recurring = placed.groupBy("template", "doc_id").agg(F.lit(1).alias("one")).groupBy(
         "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    recurring = written(recurring.where(F.col("n") >= LEAST_DOCUMENTS).drop("n"), "recurring")
+    recurring = written(recurring.where(F.col("n") >= LEAST_DOCUMENTS).select(
+        "template", "first"), "recurring")
     return placed.join(recurring, "template").where("doc_id <> first").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line")).alias("lines"))
 

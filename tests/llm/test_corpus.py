@@ -132,6 +132,20 @@ def test_lines_shared_by_three_documents_stay_in_the_first(spark, odd, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def _left(spark, *texts):
+    rows = line_templates.drop_recurring_lines(docs(spark, *texts)).orderBy("doc_id").collect()
+    return [r.text for r in rows]
+
+
+def test_several_templates_among_ordinary_lines_with_one_opening(spark):
+    names = ["Ada", "Bo", "Cy", "Di"]
+    first = [f"we would like to thank {n} for helping the market this week" for n in names]
+    second = [f"we would like to remind {n} that stalls must close before noon" for n in names]
+    rnd = random.Random(2)
+    other = [f"we would like to {' '.join(''.join(rnd.choices('abcdefg', k=5)) for _ in range(8))}" for _ in range(20)]
+    assert _left(spark, *first, *second, *other) == [first[0], "", "", "", second[0], "", "", "", *other]
+
+
 def test_fingerprint_is_the_majority_of_shingle_bits():
     text = b"The cat sat\non the mat and THE cat sat"
     ws = text.lower().split()
