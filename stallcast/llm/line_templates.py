@@ -10,7 +10,8 @@ template.  Lines made of words that over half of the leaf's lines have belong
 together even if each differs in another place.  Any other line is a template
 of its own.
 
-Templates that occur in ``LEAST_DOCUMENTS`` documents or more are dropped everywhere but in the document with the smallest id, so a text
+Templates that occur in ``LEAST_DOCUMENTS`` documents or more, long ones in
+two, are dropped everywhere but in the document with the smallest id, so a text
 that whole documents share survives once.  Lines are counted by hashes; the
 text itself is only joined with the list of lines to drop.
 """
@@ -24,32 +25,45 @@ from stallcast.llm.common import read_corpus, small_side, words, written
 
 LEADING_WORDS = 4
 LEAST_DOCUMENTS = 3
-# Shorter lines, such as headings, are never dropped.
-LEAST_WORDS = 3
+# Lines of so many bytes, about fifty words, recur if two documents have them.
+LONG_BYTES = 250
+# Lines of fewer words count if their constant part has so many bytes and they
+# are no single word, such as a heading, of a script with blanks.
+LEAST_WORDS, LEAST_BYTES = 3, 9
 # Share of a line's words that its template must keep, in percent.
 LEAST_CONSTANT = 80
+# Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line, leaf, masked, own): one per line; ``masked``
+    """Rows (doc_id, line, leaf, masked, own, long): one per line; ``masked``
     has single blanks and variable fields as ``<*>``, ``own`` is its hash."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    fields = F.transform(words(F.col("value")), lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    fields = F.transform(words(F.col("value")), lambda w: F.when(w.rlike("[0-9]"), F.when(
+        w.rlike(UNSPACED), F.regexp_replace(w, "[0-9]+", "<*>")).otherwise("<*>")).otherwise(w))
     # Most lines have neither digits nor irregular blanks and stay as they are.
     masked = F.when(F.col("value").rlike(r"[0-9\x09-\x0D]|\x20(?:\x20|$)|^\x20"),
                     F.array_join(fields, " ")).otherwise(F.col("value"))
     parts = split.select("doc_id", "line", masked.alias("masked"))
     n_words = 1 + F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
-    return parts.where(n_words >= LEAST_WORDS).select(
+    constant = F.octet_length(F.replace("masked", F.lit("<*>"), F.lit("")))
+    return parts.where((n_words >= LEAST_WORDS) | (constant >= LEAST_BYTES) & (
+        (n_words > 1) | F.col("masked").rlike(UNSPACED))).select(
         "doc_id", "line", "masked", F.xxhash64("masked").alias("own"),
-        F.xxhash64(n_words, F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"))
+        F.xxhash64(n_words, F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
+        (F.octet_length("masked") >= LONG_BYTES).alias("long"))
+
+
+def _least_documents(long: Column) -> Column:
+    return F.when(long, 2).otherwise(LEAST_DOCUMENTS)
 
 
 def _shared_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows (own, common) of the lines that can share a template with others."""
     busy = written(lines.groupBy("leaf").agg(
-        F.count("*").alias("n"), F.min("own").alias("a"), F.max("own").alias("b"),
-    ).where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("a") != F.col("b"))).select("leaf"), "leaves")
+        F.count("*").alias("n"), F.min("own").alias("a"), F.max("own").alias("b"), F.max("long").alias("long"),
+    ).where((F.col("n") >= _least_documents(F.col("long"))) & (F.col("a") != F.col("b"))).select("leaf"), "leaves")
     busy = small_side(busy, F.lit(64))
     # All lines of a leaf have its leading words; only the others are compared.
     parts = F.split("masked", " ")
@@ -83,11 +97,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = written(_lines(docs).drop("masked"), "lines")
     shared = written(_shared_templates(docs, lines), "templates")
     placed = lines.join(shared, "own", "left").select(
-        "doc_id", "line", F.coalesce("common", "own").alias("template"))
+        "doc_id", "line", "long", F.coalesce("common", "own").alias("template"))
     placed = written(placed, "placed-lines")
-    recurring = placed.groupBy("template", "doc_id").agg(F.lit(1).alias("one")).groupBy(
-        "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    recurring = written(recurring.where(F.col("n") >= LEAST_DOCUMENTS).select(
+    recurring = placed.groupBy("template", "doc_id").agg(F.max("long").alias("long")).groupBy(
+        "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("long").alias("long"))
+    recurring = written(recurring.where(F.col("n") >= _least_documents(F.col("long"))).select(
         "template", "first"), "recurring")
     return placed.join(recurring, "template").where("doc_id <> first").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line")).alias("lines"))

@@ -146,6 +146,15 @@ def test_several_templates_among_ordinary_lines_with_one_opening(spark):
     assert _left(spark, *first, *second, *other) == [first[0], "", "", "", second[0], "", "", "", *other]
 
 
+def test_long_lines_of_two_documents_and_short_lines_of_three(spark):
+    long = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(70))
+    assert _left(spark, f"{long}\nred", f"{long}\nblue") == [f"{long}\nred", "blue"]
+    for line in ("Read more", "阅读更多内容", "อ่านต่อ"):
+        assert _left(spark, *[f"{line}\n{w}" for w in "abc"]) == [f"{line}\na", "b", "c"]
+    kept = ["市场今天有3个摊位", "昨天下雨了5个小时", "第7页的内容不同", "Introduction", "Introduction", "Introduction"]
+    assert _left(spark, *kept) == kept
+
+
 def test_fingerprint_is_the_majority_of_shingle_bits():
     text = b"The cat sat\non the mat and THE cat sat"
     ws = text.lower().split()
