@@ -9,7 +9,8 @@ count once, so that a mirrored article is not taken for a template.
 Elements whose tag or class says that they are no content (menus, adverts,
 forms, comments and so on) are deleted anyway.  Where a page marks its
 article, only text inside it is kept, and there only boxes, never headings,
-paragraphs or lists, can be template.
+paragraphs or lists, can be template.  A class never costs a page its article:
+one inside or with such a class counts unless the page has another.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)"
                  r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
+TOKEN = re.compile(r"[^\s\"'=]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea noscript template iframe svg title".split())
@@ -46,6 +48,12 @@ NO_CONTENT_WORDS = frozenset("""ad ads advert advertisement advertising adverts
     breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar
     navigation newsletter notice notices notification popup promo related replies respond share sharing
     sidebar social sponsored sponsor subscribe toolbar widget""".split())
+# Words that make a class a statement about the page, such as "no-sidebar".
+STATES = frozenset("""no not non has have with without is open opened closed enabled disabled allowed on off
+    hidden hide show supported layout free""".split())
+# How sure a block belongs to the article.
+OUTSIDE, DOUBTFUL, IN_MAIN, IN_ARTICLE = range(4)
+BY_CLASS = "class"
 # Layouts that may hold the article itself.
 MAY_HOLD_MAIN = frozenset("form header".split())
 
@@ -53,7 +61,7 @@ MAY_HOLD_MAIN = frozenset("form header".split())
 class _Element:
     __slots__ = ("tag", "first", "hash", "dropped", "in_main")
 
-    def __init__(self, tag: str, first: int, dropped: str, in_main: bool):
+    def __init__(self, tag: str, first: int, dropped: str, in_main: int):
         self.tag, self.first, self.dropped, self.in_main = tag, first, dropped, in_main
         self.hash = xxhash.xxh64(tag)
 
@@ -61,17 +69,17 @@ class _Element:
 def _marked(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main") or "=" not in attributes:
         return False
-    return any(not NO_CONTENT_WORDS.isdisjoint(WORD.findall(m[1].lower()))
-               for m in NAMES.finditer(attributes))
+    tokens = (set(WORD.findall(token)) for m in NAMES.finditer(attributes) for token in TOKEN.findall(m[1].lower()))
+    return any(token & NO_CONTENT_WORDS and not token & STATES for token in tokens)
 
 
 def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], list[int]]:
     """The blocks of main text, and hashes of the elements that could be
     template.  Elements whose hash is in ``template`` are left out."""
-    blocks: list[tuple[str, bool]] = []  # text, inside the main element
+    blocks: list[tuple[str, int]] = []  # text, how sure it is of the article
     hashes: list[int] = []
     words: list[str] = []  # of the block being read
-    stack = [_Element("", 0, "", False)]
+    stack = [_Element("", 0, "", OUTSIDE)]
     at = 0
 
     def end_block() -> None:
@@ -126,17 +134,23 @@ def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], l
             dropped, in_main = parent.dropped, parent.in_main
             if name in MAIN and dropped in MAY_HOLD_MAIN:
                 dropped = ""
-            in_main = in_main or name in MAIN and not dropped
-            if not dropped and (name in NO_CONTENT or name in MAY_HOLD_MAIN
-                                and not (in_main and name == "header") or _marked(name, tag[3])):
+            if name in MAIN and (dropped == BY_CLASS or not dropped and _marked(name, tag[3])):
+                dropped, in_main = "", DOUBTFUL
+            elif name in MAIN and not dropped and in_main != DOUBTFUL:
+                in_main = max(in_main, IN_ARTICLE if name == "article" else IN_MAIN)
+            elif not dropped and (name in NO_CONTENT or name in MAY_HOLD_MAIN
+                                  and not (in_main and name == "header")):
                 dropped = name
-            stack.append(_Element(name, len(blocks), dropped, in_main and not dropped))
+            elif not dropped and _marked(name, tag[3]):
+                dropped = BY_CLASS
+            stack.append(_Element(name, len(blocks), dropped, OUTSIDE if dropped else in_main))
     text_until(len(html))
     while len(stack) > 1:
         close()
     end_block()
-    only_main = any(inside for _, inside in blocks)
-    return [text for text, inside in blocks if inside or not only_main], hashes
+    surest = max((inside for _, inside in blocks), default=OUTSIDE)
+    least = IN_MAIN if surest == IN_ARTICLE else min(surest, DOUBTFUL)
+    return [text for text, inside in blocks if inside >= least], hashes
 
 
 def _pages(pages: DataFrame) -> DataFrame:

@@ -247,6 +247,15 @@ def test_page_text_without_site_template(spark):
     assert found == {i: f"Story {i} text\nend {i}" for i in range(9)} | {20: "", 21: "", 22: "A<\nb c"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="site no-sidebar"><p>story</div>', "story"), ('<div class="right-sidebar"><article>story', "story"),
+    ('<article class="post comments-open">story</article><p>x', "story"),
+    ('<article>story<div class="comment-list"><article class="comment">x</article></div></article>', "story"),
+    ('<p>story<div class="main-menu">x</div>', "story")])
+def test_classes_never_cost_a_page_its_article(html, text):
+    assert html_text.read_page(html)[0] == [text]
+
+
 def test_archives_round_trip_and_salvage(spark):
     rows = [(3, "http://a/", "x"), (1, None, "x"), (2, "http://b/", None), (5, "http://c/", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
