@@ -86,19 +86,22 @@ class ItemFinder:
         """For each item in the plain text: number, edits, start and end of
         the closest passage, the first one among equals."""
         found: dict[int, tuple[int, int, int]] = {}
-        tried: dict[int, int] = {}  # end of the stretch in which an item was looked for
+        tried: set[tuple[int, int]] = set()  # items with the stretches of beginnings looked at
         for last, places in self.pieces.iter(text):
             for number, behind in places:
                 item = self.items[number]
                 begin = last + 1 - behind
-                if found.get(number, (1,))[0] == 0 or begin <= tried.get(number, -1):
+                budget = item.budget
+                stretch = begin // (budget + 1)
+                if found.get(number, (1,))[0] == 0 or (number, stretch) in tried:
                     continue
-                low = max(0, begin - item.budget)
-                # Hits of later pieces of the same passage begin at most this much later.
-                tried[number] = begin + item.budget
-                window = text[low:begin + len(item.text) + 2 * item.budget]
+                tried.add((number, stretch))
+                # The window holds every passage whose hits begin in the stretch.
+                first = stretch * (budget + 1)
+                low = max(0, first - budget)
+                window = text[low:first + len(item.text) + 2 * budget]
                 edits, end = closest(item.text, window)
-                if edits <= item.budget and (number not in found or edits < found[number][0]):
+                if edits <= budget and (number not in found or (edits, low + end) < found[number][::2]):
                     start = end - closest(item.text[::-1], window[:end][::-1])[1]
                     found[number] = (edits, low + start, low + end)
         for number, (edits, start, end) in found.items():

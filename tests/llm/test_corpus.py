@@ -209,6 +209,16 @@ def test_benchmark_items_are_found_with_a_few_edits(spark, odd, empty):
     assert decontamination.find_items(empty, items).count() == 0
 
 
+def test_items_with_repeated_pieces_are_found_at_the_right_alignment():
+    rnd = random.Random(4)
+    pieces = ["".join(rnd.choices("abcdefghij", k=15 if i in (3, 6) else 14)) for i in range(7)]
+    pieces[2] = pieces[0]
+    item = "".join(pieces)
+    text = "x" * 50 + "".join(f"{p[:5]}#{p[6:]}" if i < 2 else p for i, p in enumerate(pieces)) + "x" * 50
+    found = list(decontamination.ItemFinder((decontamination.Item(1, item),)).find(text))
+    assert found == [(0, 2, 50, 50 + len(item))]
+
+
 def test_licences_need_their_sentences_in_order(spark, odd, empty):
     text = ("Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and"
             ' associated documentation files (the "Software"), to deal in the Software without restriction, including'
