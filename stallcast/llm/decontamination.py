@@ -5,6 +5,8 @@ edits fall, one piece stays whole.  One automaton finds all pieces of all
 items in a single pass over a text; around each hit, Myers' bit-parallel
 algorithm computes the edit distance of the item to the closest passage.
 
+Short items are only looked for as they are, as whole words.
+
 Items go to the workers in blocks of bounded size, and every block is matched
 against all documents.
 """
@@ -24,8 +26,8 @@ from stallcast.llm.common import map_arrow, read_corpus, written
 
 # Edits allowed per hundred characters of an item.
 EDITS_PERCENT = 6
-# Shorter items occur in clean text by chance and are not looked for.
-LEAST_CHARACTERS = 40
+# Shorter items must occur without edits and between word boundaries.
+SHORT_CHARACTERS = 40
 # Characters of items that one automaton holds.
 BLOCK_CHARACTERS = 1 << 20
 
@@ -65,7 +67,18 @@ class Item:
 
     @property
     def budget(self) -> int:
-        return len(self.text) * EDITS_PERCENT // 100
+        return 0 if self.short else len(self.text) * EDITS_PERCENT // 100
+
+    @property
+    def short(self) -> bool:
+        return len(self.text) < SHORT_CHARACTERS
+
+
+def _inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on at this place.  Scripts from Thai on are taken
+    to have a boundary everywhere, as many put no blanks between words."""
+    around = text[max(0, at - 1):at + 1]
+    return 0 < at < len(text) and around.isalnum() and max(around) < "\u0e00"
 
 
 class ItemFinder:
@@ -95,6 +108,8 @@ class ItemFinder:
                 stretch = begin // (budget + 1)
                 if found.get(number, (1,))[0] == 0 or (number, stretch) in tried:
                     continue
+                if item.short and (_inside_word(text, begin) or _inside_word(text, last + 1)):
+                    continue
                 tried.add((number, stretch))
                 # The window holds every passage whose hits begin in the stretch.
                 first = stretch * (budget + 1)
@@ -116,20 +131,20 @@ def _finder(items: tuple[Item, ...]) -> ItemFinder:
 def _blocks(items: DataFrame) -> Iterator[tuple[Item, ...]]:
     """The usable items in blocks of about ``BLOCK_CHARACTERS``."""
     usable = items.select(F.col("item_id").cast("long"), "text").where(
-        F.length("text") >= LEAST_CHARACTERS).distinct()
+        F.length("text") > 0).distinct()
     size = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-size // BLOCK_CHARACTERS)
     for block in range(n):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block)
         found = (Item(r.item_id, plain(r.text)) for r in rows.collect())
-        yield tuple(i for i in found if len(i.text) >= LEAST_CHARACTERS)
+        yield tuple(i for i in found if i.text)
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, edits, start, end): benchmark items found in
     documents, with the closest passage's place in the ``plain`` text.
 
-    NULL and short texts of either side match nothing.  Repeated rows give
+    NULL and blank texts of either side match nothing.  Repeated rows give
     repeated results; without items the result is empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")

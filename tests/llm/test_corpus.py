@@ -209,6 +209,12 @@ def test_benchmark_items_are_found_with_a_few_edits(spark, odd, empty):
     assert decontamination.find_items(empty, items).count() == 0
 
 
+def test_short_items_are_found_as_whole_words():
+    finder = decontamination.ItemFinder((decontamination.Item(1, "who won the cup"),))
+    assert list(finder.find("so who won the cup?")) == [(0, 0, 3, 18)]
+    assert not list(finder.find("who won the cupboard")) and not list(finder.find("who won a cup"))
+
+
 def test_items_with_repeated_pieces_are_found_at_the_right_alignment():
     rnd = random.Random(4)
     pieces = ["".join(rnd.choices("abcdefghij", k=15 if i in (3, 6) else 14)) for i in range(7)]
