@@ -32,8 +32,6 @@ FILE_BYTES = 16 << 20
 READ_BYTES = 1 << 20
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Longest accepted record header.
-HEADER_BYTES = 1 << 16
 
 
 def digest(payload: bytes) -> str:
@@ -111,10 +109,21 @@ def _checked(fields: dict[str, str], block: bytes) -> None:
 
 def _plain_record(source: _Source) -> tuple[int, dict[str, str], bytes]:
     """Length, fields and block of the record at the start of the window."""
-    source.fill(HEADER_BYTES)
-    end = source.data.find(b"\r\n\r\n", 0, HEADER_BYTES)
-    if not source.data.startswith(VERSION) or end < 0:
+    source.fill(len(VERSION))
+    if not source.data.startswith(VERSION):
         raise ValueError("no record header")
+    # Header lines can have any length; the first that is none ends the search.
+    line = 0
+    while (end := source.data.find(b"\r\n", line)) != line:
+        if end < 0:
+            held = len(source.data)
+            if not source.fill(2 * held + 1) and len(source.data) == held:
+                raise ValueError("record header has no end")
+        elif line and source.data.find(b":", line, end) < 0:
+            raise ValueError("malformed header")
+        else:
+            line = end + 2
+    end -= 2
     fields = _parse(source.data[:end])
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no content length")
@@ -242,9 +251,11 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages; what the archives say about each when read back."""
+    """Archive all pages; what the archives say about each when read back.
+    A gap in the new archives is an error."""
     files = write_archives(read_corpus(spark, folder, "pages"), new_run_dir(spark, "warc"))
-    records = read_archives(files).where("problem IS NULL")
+    gap = F.raise_error(F.concat_ws(" ", F.lit("unreadable record in"), "path", F.lit("at"), "offset", "problem"))
+    records = read_archives(files).where(F.when(F.col("problem").isNull(), True).otherwise(gap.cast("boolean")))
 
     def page(field: str):
         return F.regexp_extract(F.col("fields")[field], r"urn:page:(-?\d+)", 1).cast("long")

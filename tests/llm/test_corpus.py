@@ -272,6 +272,14 @@ def test_classes_never_cost_a_page_its_article(html, text):
     assert html_text.read_page(html)[0] == [text]
 
 
+def test_archived_page_with_a_very_long_address():
+    url = "data:text/html," + "a" * 3_000_000
+    record = warc.page_record(1, url, b"page", None, "2020-01-01T00:00:00Z")
+    for data in (record, gzip.decompress(record)):
+        found, = warc.read_records(io.BytesIO(data))
+        assert found.problem is None and found.fields["warc-target-uri"] == url
+
+
 def test_archives_round_trip_and_salvage(spark):
     rows = [(3, "http://a/", "x"), (1, None, "x"), (2, "http://b/", None), (5, "http://c/", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
