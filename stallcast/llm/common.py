@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallcast.session import new_run_dir, ship_package
 
@@ -38,12 +42,28 @@ def small_side(df: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
-def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
+# Bytes of text that a task holds in expanded form at once.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts whose texts (or byte strings)
+    in ``column`` take about ``size`` bytes; a longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        stop = max(int(np.searchsorted(ends, before + size, side="right")), at + 1)
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def words(text: Column) -> Column:
     """The words of a text (runs of characters other than ``BLANKS``)."""
     return F.array_remove(F.split(text, BLANKS), "")
