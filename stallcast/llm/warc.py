@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -72,6 +73,8 @@ class _Source:
 
     def __init__(self, file):
         self.file, self.offset, self.data, self.ended = file, 0, b"", False
+        self.size = file.seek(0, io.SEEK_END)
+        file.seek(0)
 
     def more(self) -> bool:
         if not self.ended:
@@ -128,6 +131,8 @@ def _plain_record(source: _Source) -> tuple[int, dict[str, str], bytes]:
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no content length")
     start, size = end + 4, int(fields["content-length"])
+    if source.offset + start + size + 4 > source.size:
+        raise ValueError("record is longer than the file")
     if not source.fill(start + size + 4) or source.data[start + size:start + size + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where it says")
     return start + size + 4, fields, source.data[start:start + size]
