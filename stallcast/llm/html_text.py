@@ -8,13 +8,15 @@ count once, so that a mirrored article is not taken for a template.
 
 Elements whose tag or class says that they are no content (menus, adverts,
 forms, comments and so on) are deleted anyway.  Where a page marks its
-article, only text inside it is kept, and there only boxes, never headings,
-paragraphs or lists, can be template.  A class never costs a page its article:
+article, only text inside it is kept, and there only boxes can be template;
+elsewhere lists can be too.  Headings and paragraphs that recur are content,
+unless the box around them recurs as well.  A class never costs a page its article:
 one inside or with such a class counts unless the page has another.
 """
 
 from __future__ import annotations
 
+import collections
 import re
 from collections.abc import Iterator, Set
 from html import unescape
@@ -41,6 +43,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     section summary table tbody td tfoot th thead tr ul""".split())
 MAIN = frozenset(("article", "main"))
 BOXES = frozenset("div section aside table".split())
+LISTS = frozenset("ul ol dl".split())
 # Tags without content; a page's header is one, an article's own header is not.
 NO_CONTENT = frozenset("nav footer aside menu dialog button select head".split())
 # Words in class, id or role that mark no content.
@@ -80,7 +83,11 @@ def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], l
     hashes: list[int] = []
     words: list[str] = []  # of the block being read
     stack = [_Element("", 0, "", OUTSIDE)]
+    open_tags: collections.Counter[str] = collections.Counter()
     at = 0
+    # Behind the last ">" no tag ends: all is text, up to an open comment.
+    last = html.rfind(">") + 1
+    html = html[:comment] if (comment := html.find("<!--", last)) >= 0 else html
 
     def end_block() -> None:
         text = " ".join("".join(words).split())
@@ -93,8 +100,9 @@ def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], l
         if element.tag in BLOCKS:
             end_block()
         stack.pop()
+        open_tags[element.tag] -= 1
         stack[-1].hash.update(element.hash.digest())
-        may_be_template = element.tag in BOXES or not element.in_main and element.tag in BLOCKS - MAIN
+        may_be_template = element.tag in BOXES or not element.in_main and element.tag in LISTS
         if may_be_template and not element.dropped and len(blocks) > element.first:
             found = element.hash.intdigest() - (1 << 63)
             hashes.append(found)
@@ -107,18 +115,18 @@ def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], l
             if not stack[-1].dropped:
                 words.append(unescape(html[at:end]))
 
-    while tag := TAG.search(html, at):
+    while tag := TAG.search(html, at, last):
         text_until(tag.start())
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if tag[1]:
-            if any(e.tag == name for e in stack):
+            if open_tags[name]:
                 while stack[-1].tag != name:
                     close()
                 close()
         elif name in RAW:
-            ending = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            ending = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at, last)
             at = ending.end() if ending else len(html)
         elif name in VOID:
             if name in BLOCKS:
@@ -143,6 +151,7 @@ def read_page(html: str, template: Set[int] = frozenset()) -> tuple[list[str], l
                 dropped = name
             elif not dropped and _marked(name, tag[3]):
                 dropped = BY_CLASS
+            open_tags[name] += 1
             stack.append(_Element(name, len(blocks), dropped, OUTSIDE if dropped else in_main))
     text_until(len(html))
     while len(stack) > 1:
