@@ -1,7 +1,10 @@
 """Lines that recur across documents, by a tree of line templates.
 
 As in log parsing, a line descends a tree of fixed depth: first by its number
-of words, then by its leading words.  Words with digits are variable fields.
+of words, then by its leading words.  Words with digits are variable fields,
+provided that enough of the line is constant: in table rows and in lines such as
+"Born on 3 May 1901" the numbers are the content, so those recur only as they
+are, and lines of numbers alone never do.
 A leaf can hold several templates and ordinary lines besides.  What is constant
 shows in how many different lines of the leaf have a word in its place: a
 template's constants are in all its lines, its fields differ.  So the words of
@@ -30,8 +33,9 @@ LONG_BYTES = 250
 # Lines of fewer words count if their constant part has so many bytes and they
 # are no single word, such as a heading, of a script with blanks.
 LEAST_WORDS, LEAST_BYTES = 3, 9
-# Share of a line's words that its template must keep, in percent.
-LEAST_CONSTANT = 80
+# Share of a line's words that its template must keep, in percent, and the
+# constant words that make words with digits variable.
+LEAST_CONSTANT, LEAST_CONSTANT_WORDS = 80, 5
 # Characters of scripts that put no blanks between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
@@ -45,13 +49,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     # Most lines have neither digits nor irregular blanks and stay as they are.
     masked = F.when(F.col("value").rlike(r"[0-9\x09-\x0D]|\x20(?:\x20|$)|^\x20"),
                     F.array_join(fields, " ")).otherwise(F.col("value"))
-    parts = split.select("doc_id", "line", masked.alias("masked"))
+    parts = split.select("doc_id", "line", "value", masked.alias("masked"))
     n_words = 1 + F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
     constant = F.octet_length(F.replace("masked", F.lit("<*>"), F.lit("")))
-    return parts.where((n_words >= LEAST_WORDS) | (constant >= LEAST_BYTES) & (
-        (n_words > 1) | F.col("masked").rlike(UNSPACED))).select(
+    constant_words = n_words - (F.octet_length("masked") - constant) / len("<*>")
+    # Text without blanks is measured in bytes.
+    variable = F.when(~F.contains("masked", F.lit("<*>")), True).when(
+        F.col("masked").rlike(UNSPACED), 100 * constant >= LEAST_CONSTANT * F.octet_length("masked")).otherwise(
+        (constant_words >= LEAST_CONSTANT_WORDS) & (100 * constant_words >= LEAST_CONSTANT * n_words))
+    parts = parts.where((constant >= n_words) & ((n_words >= LEAST_WORDS) | (constant >= LEAST_BYTES) & (
+        (n_words > 1) | F.col("masked").rlike(UNSPACED)))).select(
+        "doc_id", "line", n_words.alias("n_words"), variable.alias("variable"),
+        F.when(variable, F.col("masked")).otherwise(F.col("value")).alias("masked"))
+    return parts.select(
         "doc_id", "line", "masked", F.xxhash64("masked").alias("own"),
-        F.xxhash64(n_words, F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
+        F.when(F.col("variable"), F.xxhash64("n_words", F.substring_index("masked", " ", LEADING_WORDS)))
+        .otherwise(F.xxhash64("masked")).alias("leaf"),
         (F.octet_length("masked") >= LONG_BYTES).alias("long"))
 
 
