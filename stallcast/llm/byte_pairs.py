@@ -40,7 +40,7 @@ LOOK_AHEAD = 8
 # Documents decoded at once.
 DECODED_ROWS = 1000
 # Pre-tokens whose ids a worker remembers (about 150 bytes each).
-MAX_PIECES = 1_000_000
+MAX_PIECES = 250_000
 
 
 @functools.cache
