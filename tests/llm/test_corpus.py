@@ -10,6 +10,7 @@ import gzip
 import io
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -132,6 +133,40 @@ def test_lines_shared_by_three_documents_stay_in_the_first(spark, odd, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_recurring_lines_match_a_plain_count(spark):
+    """Lines that begin differently share no template, numbers aside."""
+    rnd = random.Random(7)
+    lines = [f"{w} of all stalls on day {{}} of the market week" for w in ("open", "shut", "half")]
+    lines += ["in {} born {} died {}", "{} {} {}", "{}", "short", "two words", "three plain words", "x" * 260]
+
+    def template(line: str) -> str | None:
+        ws = line.split()
+        constant = [w for w in ws if not w.isdigit()]
+        if not constant or len(ws) == 1 or len(ws) < 3 and len(line) < 9:
+            return None
+        return re.sub("[0-9]+", "#", line) if len(constant) >= 5 and len(constant) >= 0.8 * len(ws) else line
+
+    for _ in range(3):
+        texts = ["\n".join(line.format(*rnd.choices("123", k=3)) for line in rnd.choices(lines, k=rnd.randint(0, 6)))
+                 for _ in range(12)]
+        where = collections.defaultdict(set)
+        for i, text in enumerate(texts):
+            for line in text.split("\n"):
+                where[template(line)].add(i)
+        expected = ["\n".join(line for line in text.split("\n") if template(line) is None
+                              or len(where[template(line)]) < 3 or i == min(where[template(line)]))
+                    for i, text in enumerate(texts)]
+        assert _left(spark, *texts) == expected
+
+
+def test_numbers_that_are_the_content_stay(spark):
+    tables = ["\n".join(f"{i * j} {i + j} {i}" for j in range(3)) for i in range(4)]
+    births = [f"Born on {d} May {y}" for d, y in ((3, 1901), (9, 1977), (12, 1850), (13, 1851))]
+    assert _left(spark, *tables) == tables and _left(spark, *births) == births
+    pages = [f"Read page {i} of our daily market report" for i in range(4)]
+    assert _left(spark, *pages) == [pages[0], "", "", ""]
+
+
 def _left(spark, *texts):
     rows = line_templates.drop_recurring_lines(docs(spark, *texts)).orderBy("doc_id").collect()
     return [r.text for r in rows]
@@ -272,6 +307,33 @@ def test_classes_never_cost_a_page_its_article(html, text):
     assert html_text.read_page(html)[0] == [text]
 
 
+def test_long_broken_pages_take_linear_time():
+    for html in ("<a" * 500_000, "<div>" * 150_000 + "</p>" * 150_000, "</b" * 300_000 + ">x",
+                 "<script></script" * 60_000):
+        start = time.monotonic()
+        html_text.read_page(html)
+        assert time.monotonic() - start < 10
+    assert html_text.read_page("<p>a < b<!-- hidden")[0] == ["a < b"]
+
+
+def test_recurring_headings_stay_and_shared_boxes_go(spark):
+    menu = "<ul><li>Home<li>Shop</ul><div><h3>Our stalls</h3><p>open daily</div>"
+    rows = [(i, f"https://a.example/{i}", f"{menu}<h2>Ingredients</h2><p>{i} eggs") for i in range(9)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Ingredients\n{i} eggs" for i in range(9)}
+
+
+def test_archives_survive_any_changed_byte():
+    records = [warc.page_record(i, "http://x/", b"page", None, "2020-01-01T00:00:00Z") for i in range(2)]
+    for data in (b"".join(records), b"".join(map(gzip.decompress, records))):
+        for at in range(len(data)):
+            for value in {0, 57, 255, data[at] ^ 1}:  # 57 is the digit nine, for lengths
+                damaged = data[:at] + bytes([value]) + data[at + 1:]
+                assert sum(r.length for r in warc.read_records(io.BytesIO(damaged))) == len(data)
+    huge = gzip.decompress(records[0]).replace(b"Content-Length: ", b"Content-Length: 99999999999999", 1)
+    assert [bool(r.problem) for r in warc.read_records(io.BytesIO(huge + records[1]))] == [True, False]
+
+
 def test_archived_page_with_a_very_long_address():
     url = "data:text/html," + "a" * 3_000_000
     record = warc.page_record(1, url, b"page", None, "2020-01-01T00:00:00Z")
