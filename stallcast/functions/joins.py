@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..session import new_run_dir
 from ..sources.tables import materialize
 
-# Largest side (rows) that is ever broadcast on purpose.  Dimension tables
+# Largest side (bytes) that is ever broadcast on purpose.  Dimension tables
 # that grow with the data are left to the planner's own size threshold and
 # to adaptive execution instead.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most
-    ``max_rows`` rows; otherwise return it unchanged (shuffle join)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def _row_bytes(df: DataFrame) -> Column:
+    """Size of a row in a broadcast table, about 16 bytes a value and text."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    return sum(texts, F.lit(16 * (1 + len(df.columns))))
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the rows of ``df``, measured now, may go to every executor."""
+    return (df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` has at most
+    ``max_bytes``; otherwise return it unchanged (shuffle join)."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def splittable(df: DataFrame) -> DataFrame:

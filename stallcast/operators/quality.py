@@ -6,8 +6,7 @@ orphan references.  Each check is one scan plus at most one aggregation;
 reference checks first find the *missing values* (distinct child values
 that the parent lacks) and only then go back to the child rows, so a hot
 foreign-key value is collapsed map-side instead of being shuffled row by
-row; adaptive execution broadcasts the missing set once its measured size
-is known to be small.
+row, and the missing values are broadcast once their measured size is small.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import fits_broadcast
+from ..session import new_run_dir
+from ..sources.tables import materialize
 from ..sources.schemas import (FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, POSITIVE,
                                PRIMARY_KEYS, UNIQUE_KEYS)
 
@@ -85,18 +87,35 @@ def missing_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
     return values.join(keys, "_v", "left_anti")
 
 
+def orphan_rows(tables: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
+    """(child table, column, its rows without a parent) of every reference.
+
+    The missing values of all references are written once, in one job, and
+    sent to the child rows if they are few, so no child row is shuffled."""
+    keys = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    missing = reduce(DataFrame.unionByName, [
+        missing_values(tables[child], column, tables[parent], parent_key)
+        .select(F.lit(i).alias("_key"), F.col("_v").cast("bigint").alias("_v"))
+        for i, (child, column, parent, parent_key) in enumerate(keys)])
+    spark = missing.sparkSession
+    missing = materialize(spark, missing, new_run_dir(spark, "missing-references"))
+    small = fits_broadcast(missing)
+    found = []
+    for i, (child, column, _, _) in enumerate(keys):
+        values = missing.where(F.col("_key") == i).select("_v")
+        rows = tables[child].join(F.broadcast(values) if small else values,
+                                  tables[child][column] == values["_v"], "left_semi")
+        found.append((child, column, rows))
+    return found
+
+
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row."""
     parts = []
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        c = tables[child]
-        missing = missing_values(c, column, tables[parent], parent_key)
-        parts.append(c.join(missing, c[column] == missing["_v"], "left_semi")
-                     .select(F.lit(child).alias("table_name"), F.lit(column).alias("column"),
-                             row_key(child).alias("row_key"),
-                             F.col(column).cast("bigint").alias("missing_value")))
+    for child, column, rows in orphan_rows(tables):
+        parts.append(rows.select(F.lit(child).alias("table_name"), F.lit(column).alias("column"),
+                                 row_key(child).alias("row_key"),
+                                 F.col(column).cast("bigint").alias("missing_value")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -119,16 +138,9 @@ def audit_details(tables: dict[str, DataFrame]) -> DataFrame:
         "table_name", F.concat(F.lit("duplicate_"), F.regexp_replace("key_columns", ",", "_")).alias("rule"),
         F.col("key_value").alias("row_key"), F.lit(None).cast("bigint").alias("row_hash"))
     parts.append(dups)
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        c = tables[child]
-        missing = missing_values(c, column, tables[parent], parent_key)
-        parts.append(c.join(missing, c[column] == missing["_v"], "left_semi")
-                     .select(F.lit(child).alias("table_name"),
-                             F.lit(f"orphan_{column}").alias("rule"),
-                             row_key(child).alias("row_key"),
-                             _row_hash(c).alias("row_hash")))
+    for child, column, rows in orphan_rows(tables):
+        parts.append(rows.select(F.lit(child).alias("table_name"), F.lit(f"orphan_{column}").alias("rule"),
+                                 row_key(child).alias("row_key"), _row_hash(rows).alias("row_hash")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

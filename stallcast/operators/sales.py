@@ -6,9 +6,12 @@ quantity whose order and product exist.  Revenue always uses the price paid
 vendor *names*, so namesakes merge; order status and dates are ignored.
 
 Plan shape: the fact table is de-duplicated and joined to order headers
-once; every report then aggregates by product (or by order) *before* joining
-the product and merchant dimensions, so the hot product of the catalog is
-reduced by map-side partial aggregation instead of being shuffled row by row.
+once, in one shuffle; every report then aggregates by product (or by order)
+*before* joining the product and merchant dimensions, so the hot product of the
+catalog is reduced by map-side partial aggregation instead of being shuffled row
+by row.  Totals per product meet the catalog only there, which drops unknown
+products; where lines must be valid one by one, the few unknown products are
+found first and sent to the lines.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import with_position
+from ..functions.joins import broadcast_if_small
 from ..functions.money import average_half_away
+from ..session import new_run_dir
+from ..sources.tables import materialize
 
 
-def valid_lines(order_line: DataFrame, order_header: DataFrame,
-                product: DataFrame) -> DataFrame:
-    """Distinct lines with qty > 0 and a known order and product.
+def ordered_lines(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
+    """Distinct lines with qty > 0 and a known order; products are unchecked.
 
     Columns: order_id, market_id, product_id, qty, revenue (qty * price paid).
     """
@@ -31,13 +36,23 @@ def valid_lines(order_line: DataFrame, order_header: DataFrame,
              .select("item_no", "order_id", "product_id", "purchase_price", "qty")
              .repartition("order_id").distinct())
     headers = order_header.select("order_id", "market_id").repartition("order_id").distinct()
-    known = product.select("product_id")
     return (lines.join(headers, "order_id")
-            .join(known, "product_id", "left_semi")
             .select("order_id", "market_id", "product_id", "qty",
                     (F.col("qty") * F.col("purchase_price")).alias("revenue")))
 
 
+def valid_lines(order_line: DataFrame, order_header: DataFrame,
+                product: DataFrame) -> DataFrame:
+    """The ordered lines whose product is in the catalog."""
+    spark = order_line.sparkSession
+    unknown = (order_line.select("product_id").where("product_id IS NOT NULL").distinct()
+               .join(product.select("product_id"), "product_id", "left_anti"))
+    unknown = broadcast_if_small(materialize(spark, unknown, new_run_dir(spark, "unknown-products")))
+    return (ordered_lines(order_line.where("product_id IS NOT NULL"), order_header)
+            .join(unknown, "product_id", "left_anti")
+            .select("order_id", "market_id", "product_id", "qty", "revenue"))
+
+
 def product_totals(lines: DataFrame) -> DataFrame:
     """Units and revenue per product id (partial aggregation runs map-side)."""
     return (lines.groupBy("product_id")

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from ..operators import backtest
 from ..operators import forecast as fc
-from ..operators.sales import valid_lines
+from ..operators.sales import ordered_lines
 from ..session import new_run_dir
 from ..sources.tables import Tables, materialize, path_exists
 from .common import FORECAST_AS_OF, data_version
 
 
 def _history(t: Tables, as_of: dt.date) -> DataFrame:
-    lines = valid_lines(t.order_line, t.order_header, t.product)
-    return fc.demand_history(lines, t.market_day, as_of)
+    lines = ordered_lines(t.order_line, t.order_header)
+    return fc.demand_history(lines, t.market_day, as_of, t.product)
 
 
 def demand_history(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:

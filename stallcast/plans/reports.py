@@ -20,13 +20,13 @@ def _lines(t: Tables) -> DataFrame:
 def best_sellers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ten product-name and vendor-name groups by units sold."""
     t = Tables(spark, root)
-    return sales.best_sellers(_lines(t), t.product, t.merchant, k)
+    return sales.best_sellers(sales.ordered_lines(t.order_line, t.order_header), t.product, t.merchant, k)
 
 
 def best_sellers_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Every product-name and vendor-name group, ranked by units sold."""
     t = Tables(spark, root)
-    return sales.best_sellers_ranked(_lines(t), t.product, t.merchant)
+    return sales.best_sellers_ranked(sales.ordered_lines(t.order_line, t.order_header), t.product, t.merchant)
 
 
 def revenue_by_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def revenue_by_weather(spark: SparkSession, root: str) -> DataFrame:
 def vendor_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Merchant names ranked by revenue."""
     t = Tables(spark, root)
-    return sales.vendor_leaderboard(_lines(t), t.product, t.merchant)
+    return sales.vendor_leaderboard(sales.ordered_lines(t.order_line, t.order_header), t.product, t.merchant)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:

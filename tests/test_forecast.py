@@ -60,12 +60,14 @@ def test_hand_fixture(spark):
     assert got[(3, 8)][:2] == (14, "Normal") and got[(3, 9)][:2] == (17, "Normal")
 
 
-def test_null_event_flag_fails(spark):
+def test_null_event_flag_fails_only_where_it_must_be_a_number(spark):
     market = spark.createDataFrame([(1, dt.date(2025, 1, 4), "Downtown Plaza", "Sunny", None)],
                                    MARKET_SCHEMA)
     lines = spark.createDataFrame([(1, 1, 1, 3)], "order_id long, market_id long, product_id long, qty int")
-    with pytest.raises(Exception):
-        fc.demand_history(lines, market, dt.date(2026, 1, 1)).collect()
+    history = fc.demand_history(lines, market, dt.date(2026, 1, 1))
+    assert [(r["is_event"], r["total_qty"]) for r in history.collect()] == [(None, 3)]
+    with pytest.raises(Exception, match="no event flag"):
+        fc.demand_features(history).collect()
 
 
 def test_empty_history_fails(spark):
