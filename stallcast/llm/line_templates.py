@@ -54,10 +54,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     constant = F.octet_length(F.replace("masked", F.lit("<*>"), F.lit("")))
     constant_words = n_words - (F.octet_length("masked") - constant) / len("<*>")
     # Text without blanks is measured in bytes.
-    variable = F.when(~F.contains("masked", F.lit("<*>")), True).when(
+    has_fields = F.contains("masked", F.lit("<*>"))
+    variable = F.when(~has_fields, True).when(
         F.col("masked").rlike(UNSPACED), 100 * constant >= LEAST_CONSTANT * F.octet_length("masked")).otherwise(
         (constant_words >= LEAST_CONSTANT_WORDS) & (100 * constant_words >= LEAST_CONSTANT * n_words))
-    parts = parts.where((constant >= n_words) & ((n_words >= LEAST_WORDS) | (constant >= LEAST_BYTES) & (
+    parts = parts.where((~has_fields | (constant >= n_words)) & ((n_words >= LEAST_WORDS) | (constant >= LEAST_BYTES) & (
         (n_words > 1) | F.col("masked").rlike(UNSPACED)))).select(
         "doc_id", "line", n_words.alias("n_words"), variable.alias("variable"),
         F.when(variable, F.col("masked")).otherwise(F.col("value")).alias("masked"))
