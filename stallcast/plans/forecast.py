@@ -37,14 +37,9 @@ def product_average_demand(spark: SparkSession, root: str,
     return fc.product_average_demand(_history(Tables(spark, root), as_of))
 
 
-def train(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
-          work_dir: str | None = None) -> fc.DemandModel:
-    """Materialize the training rows once and fit the model on them."""
-    t = Tables(spark, root)
-    work_dir = work_dir or new_run_dir(spark, "demand-model")
-    features = materialize(spark, fc.demand_features(_history(t, as_of)),
-                           os.path.join(work_dir, "training_rows"))
-    return fc.fit_demand_model(features, as_of=as_of)
+def train(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF) -> fc.DemandModel:
+    """Fit the model on the sales before ``as_of``."""
+    return fc.fit_demand_model(fc.demand_features(_history(Tables(spark, root), as_of)), as_of=as_of)
 
 
 def model_path(t: Tables, out_dir: str, as_of: dt.date) -> str:
@@ -104,7 +99,7 @@ def restock_report(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_
     """
     t = Tables(spark, root)
     out_dir = out_dir or new_run_dir(spark, "restock")
-    model = train(spark, root, as_of, work_dir=out_dir)
+    model = train(spark, root, as_of)
     write_model(model, model_path(t, os.path.join(out_dir, "model"), as_of))
     products = t.product if vendor_ids is None else \
         t.product.join(vendor_ids.select("vendor_id").distinct(), "vendor_id", "left_semi")
@@ -136,7 +131,7 @@ def restock_vendor_market(spark: SparkSession, root: str, as_of: dt.date = FOREC
     out_dir = out_dir or new_run_dir(spark, "restock-views")
     views = fc.vendor_market_views(t.attendance, t.merchant, t.market_day)
     views.where("is_event IS NULL").write.parquet(os.path.join(out_dir, "unscored_views"))
-    model = train(spark, root, as_of, work_dir=out_dir)
+    model = train(spark, root, as_of)
     scored = fc.score_views(model, t.product, views.where("is_event IS NOT NULL"))
     return fc.flag_demand(scored).select(
         "vendor_id", "vendor", "market_id", "market_date", "location", "weather", "is_event",
