@@ -128,7 +128,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] | None = None,
            report: Sequence[str] = ()) -> DataFrame:
     """One row per document: its columns packed as ``document``, the
     statistics named in ``report``, and ``rejected_by``, the first rule of
-    the cascade that rejects it, or NULL.
+    the cascade that rejects it, or NULL.  Which rule comes first can differ
+    between runs, since their order is measured; whether one rejects cannot.
 
     A NULL text counts as empty, and an empty text has no words.  Repeated
     rows are judged each by itself.
@@ -156,4 +157,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = assess(read_corpus(spark, folder, "documents"), report=report)
     failed = _first_rejection(BASE_RULES, F.col).isNotNull()
     return judged.select("document.doc_id", *report, failed.alias("base_failed"),
-                         F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+                         F.col("rejected_by").isNull().alias("kept"))
