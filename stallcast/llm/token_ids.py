@@ -16,7 +16,7 @@ from array import array
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Parts remembered by a worker (about 150 bytes each) before it starts anew.
-MAX_PARTS = 1_000_000
+MAX_PARTS = 200_000
 
 # A word of Latin letters that every Unicode version and normal form treats
 # alike, with punctuation marks other than the apostrophe behind it.
