@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallcast.llm.common import map_arrow, read_corpus
-from stallcast.llm.token_ids import encoder, vocabulary
+from stallcast.llm.token_ids import MAX_PARTS, encoder, vocabulary
 
 WINDOW = 2048
 OPEN_WINDOWS = 64
@@ -94,19 +94,20 @@ class Packer:
 
 
 def pack(docs: DataFrame, vocabulary_path: str, end_id: int = END_ID, window: int = WINDOW,
-         open_windows: int = OPEN_WINDOWS) -> DataFrame:
+         open_windows: int = OPEN_WINDOWS, max_parts: int = MAX_PARTS) -> DataFrame:
     """One row per piece of a document: doc_id, ``start`` (its document's ids
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit numbers),
     ``doc_tokens``, and the sequence that holds it at ``offset``.
 
     Every document ends with ``end_id``, so an empty or NULL text is that id
     alone.  Each row is a document of its own, repeated rows included.
-    Sequence ids are unique, not dense.
+    Sequence ids are unique, not dense.  A worker remembers the ids of
+    ``max_parts`` words; fewer take less memory and more time.
     """
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_ids, packer = encoder(vocabulary_path), Packer(window, open_windows)
+        text_ids, packer = encoder(vocabulary_path, max_parts), Packer(window, open_windows)
         sequence, rows, held = TaskContext.get().partitionId() << 32, [], 0
 
         def windows() -> Iterator[list[Piece]]:

@@ -16,7 +16,7 @@ from array import array
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Parts remembered by a worker (about 150 bytes each) before it starts anew.
-MAX_PARTS = 200_000
+MAX_PARTS = 1_000_000
 
 # A word of Latin letters that every Unicode version and normal form treats
 # alike, with punctuation marks other than the apostrophe behind it.
@@ -38,16 +38,16 @@ class _Parts(dict):
 
     A part that touches other white space has no ids of its own (None)."""
 
-    def __init__(self, tokenizer: Tokenizer, blank: str, lower: bool):
+    def __init__(self, tokenizer: Tokenizer, blank: str, lower: bool, max_parts: int):
         super().__init__()
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _ByteLetters()
-        self.blank, self.lower = blank, lower
+        self.blank, self.lower, self.max_parts = blank, lower, max_parts
         # Parts at the start of a line have no blank before them.
-        self.at_start = _Parts(tokenizer, "", lower) if blank else self
+        self.at_start = _Parts(tokenizer, "", lower, max_parts) if blank else self
         self.newline = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: str) -> bytes | None:
-        if len(self) >= MAX_PARTS:
+        if len(self) >= self.max_parts:
             self.clear()
         value = self[part] = self._encode(part)
         return value
@@ -77,14 +77,14 @@ class TextEncoder:
 
     Strings that look like special tokens are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_parts: int = MAX_PARTS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         # Some vocabularies have pieces that begin with a blank; others drop
         # blanks and capitals.
         self.keeps_blanks = self._whole("a  a") != self._whole("a a")
         lower = self._whole("A") == self._whole("a")
-        self.parts = _Parts(self.tokenizer, " " if self.keeps_blanks else "", lower)
+        self.parts = _Parts(self.tokenizer, " " if self.keeps_blanks else "", lower, max_parts)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -106,9 +106,9 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, max_parts: int = MAX_PARTS) -> TextEncoder:
     """The worker's encoder for a file; its memory lasts over tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_parts)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
