@@ -44,7 +44,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in training windows, with their token ids."""
-    return pack(docs, vocabulary(VOCABULARY))
+    # Workers still hold memory of the stages before.
+    return pack(docs, vocabulary(VOCABULARY), max_parts=200_000)
 
 
 STAGES = [
