@@ -4,11 +4,14 @@ Texts are normalised (lower case, letters and digits only, single blanks), so
 line breaks, punctuation and comment signs do not matter.  Two things count:
 
 * known sentences of licence texts.  Only their fixed words are compared;
-  owners' names and years may stand around or between them.  Ordered rules say
-  which sentences, in order, prove which licence.
-* notices: words such as "licensed under the terms of", followed by one or
+  owners' names and years may stand around or between them.
+* notices: sentences such as "licensed under the terms of", followed by one or
   more names of licences with their versions.
 
+Each gets an identifier, and ordered rules say which identifiers, in order,
+prove which licence.  A rule uses up only the sentences that it matched, so
+several licences in one text, or one licence twice, are all seen.
+
 Only documents with a word that licences use leave the JVM.
 """
 
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 
 from stallcast.llm.common import map_arrow, read_corpus
 
+_ISC_GRANT = (r"permission to use copy modify and(?: or)? distribute this software for any purpose with or"
+              r" without fee is hereby granted")
 # Known sentences by identifier, as patterns of normalised text.
 SENTENCES = {
     "apache-copy": r"you may obtain a copy of the license at https? www apache org licenses license 2 0",
@@ -33,8 +38,10 @@ SENTENCES = {
                  r" and associated documentation files the software to deal in the software without restriction",
     "mit-condition": r"the above copyright notice and this permission notice(?: including the next paragraph)?"
                      r" shall be included in all copies or substantial portions of the software",
-    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or"
-                 r" without fee is hereby granted",
+    # Licences without conditions go straight on to the disclaimer.
+    "mit-0-end": r"to whom the software is furnished to do so the software is provided as is",
+    "0bsd-grant": _ISC_GRANT + " the software is provided as is",
+    "isc-grant": _ISC_GRANT,
     "isc-condition": r"provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
@@ -57,13 +64,13 @@ SENTENCES = {
     "mpl-2-title": r"mozilla public license version 2 0 1 definitions",
     "all-rights": r"all rights reserved",
 }
-# Licence and the sentences that prove it, in order; earlier rules go first
-# and use up their sentences.
-RULES = (
+# Licence and the sentences that prove it, in order; earlier rules go first.
+TEXT_RULES = (
+    ("MIT-0", ("mit-grant", "mit-0-end")),
     ("MIT", ("mit-grant", "mit-condition")),
-    ("MIT-0", ("mit-grant",)),
+    ("MIT", ("mit-grant",)),
     ("ISC", ("isc-grant", "isc-condition")),
-    ("0BSD", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
     ("Apache-1.1", ("bsd-grant", "apache-1-names")),
     ("BSD-4-Clause", ("bsd-grant", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-names")),
@@ -118,6 +125,21 @@ FAMILIES = (
     ("Zlib", r"zlib", ""),
     ("BSL-1.0", r"boost software licen[cs]e|bsl 1 0", ""),
 )
+
+
+def _notice_rules() -> Iterator[tuple[str, tuple[str, ...]]]:
+    """A notice proves the licence that it names."""
+    for family, _, versions in FAMILIES:
+        ends = [f"-{v}{end}" for v in versions.split() for end in (("-only", "-or-later") if family in GNU else ("",))]
+        for end in ["", *ends]:
+            yield family + end, (f"{family}{end}-notice",)
+
+
+# All rules by their first sentence.
+RULES: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
+for _rule in (*TEXT_RULES, *_notice_rules()):
+    RULES.setdefault(_rule[1][0], []).append(_rule)
+
 _VERSION = r"(?:version |v ?)?(\d)(?: (\d)\b)?"
 NAME = re.compile(
     rf"(?:{_VERSION} of the )?(?:" + "|".join(f"({words})" for _, words, _ in FAMILIES) + r")(?=\b|v?\d)"
@@ -176,21 +198,41 @@ def known_sentences(text: str) -> Iterator[str]:
             name = more and NAME.match(text, more.end())
 
 
+def _places(names: list[str], needed: tuple[str, ...], begin: int, end: int) -> list[int]:
+    """Where the needed sentences stand in order from ``begin`` on, or nothing."""
+    places = [begin]
+    for name in needed[1:]:
+        at = next((i for i in range(places[-1] + 1, end) if names[i] == name), None)
+        if at is None:
+            return []
+        places.append(at)
+    return places
+
+
 def match_rules(names: list[str]) -> list[str]:
-    """Licences whose sentences occur in order, then those of notices, each
-    once.  The text of a GNU licence names its relatives and shows a sample
-    notice, so GNU notices behind its title are no statements.  Without any
-    licence, reserved rights make a text proprietary."""
-    titles = [i for i, n in enumerate(names) if n.endswith("-title") and "gpl" in n]
-    notices = [n.removesuffix("-notice") for i, n in enumerate(names) if n.endswith("-notice")
-               and not (titles and i > titles[0] and n.split("-")[0] in GNU)]
-    reserved, found = "all-rights" in names, []
-    for licence, needed in RULES:
-        rest = iter(names)
-        if all(name in rest for name in needed):
-            found.append(licence)
-            names = [n for n in names if n not in needed]
-    return list(dict.fromkeys(found + notices)) or ["proprietary"] * reserved
+    """Licences that the sentences prove, each once, in text order.
+
+    A licence's sentences must come before its first sentence comes again,
+    where another copy begins.  The text of a GNU licence names its relatives
+    and shows a sample notice, so GNU notices behind its title are no
+    statements.  Without any licence, reserved rights make a text proprietary.
+    """
+    ends, seen = [0] * len(names), {}
+    for i in range(len(names) - 1, -1, -1):
+        ends[i], seen[names[i]] = seen.get(names[i], len(names)), i
+    found: dict[str, None] = {}
+    used: set[int] = set()
+    inside_gnu = False
+    for i, name in enumerate(names):
+        if i in used or inside_gnu and name.endswith("-notice") and name.split("-")[0] in GNU:
+            continue
+        for licence, needed in RULES.get(name, ()):
+            if places := _places(names, needed, i, ends[i]):
+                found[licence] = None
+                used.update(places)
+                break
+        inside_gnu |= name.endswith("-title") and "gpl" in name
+    return list(found) or ["proprietary"] * ("all-rights" in names)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

@@ -287,6 +287,44 @@ def test_licence_families_versions_and_owners(text, expected):
     assert licences.match_rules(list(licences.known_sentences(text))) == expected
 
 
+MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+             ' documentation files (the "Software"), to deal in the Software without restriction, and to permit persons'
+             " to whom the Software is furnished to do so")
+BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+             " that the conditions are met. ")
+BSD_NAMES = "The names may not be used to endorse or promote products derived from this software without permission. "
+ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+             " hereby granted")
+AS_IS = ' THE SOFTWARE IS PROVIDED "AS IS". '
+
+
+@pytest.mark.parametrize("text, expected", [
+    (BSD_GRANT + BSD_GRANT + BSD_NAMES, ["BSD-2-Clause", "BSD-3-Clause"]),
+    (BSD_GRANT + BSD_NAMES + BSD_GRANT, ["BSD-3-Clause", "BSD-2-Clause"]),
+    (MIT_GRANT + ", subject to the following conditions:", ["MIT"]), (MIT_GRANT + "." + AS_IS, ["MIT-0"]),
+    (MIT_GRANT + "." + AS_IS + MIT_GRANT + ", subject to", ["MIT-0", "MIT"]),
+    (ISC_GRANT + "." + AS_IS, ["0BSD"]), (ISC_GRANT + ", provided that the", []),
+    ("Released under the MIT License. " + BSD_GRANT + "Licensed under GPLv2.", ["MIT", "BSD-2-Clause", "GPL-2.0-only"]),
+    ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007. Licensed under LGPLv3.", ["GPL-3.0-only"]),
+    ("All rights reserved.", ["proprietary"]), ("All rights reserved. Released under CC0.", ["CC0-1.0"])])
+def test_several_and_cut_licence_texts(text, expected):
+    assert licences.match_rules(list(licences.known_sentences(text))) == expected
+
+
+def test_each_notice_has_its_rule():
+    for family, _, versions in licences.FAMILIES:
+        for version in versions.split():
+            text = f"Licensed under {family.replace('-', ' ')} {version}"
+            (name,) = licences.known_sentences(text)
+            assert licences.match_rules([name]) == [name.removesuffix("-notice")]
+
+
+def test_many_repeated_sentences_take_linear_time():
+    begin = time.monotonic()
+    assert licences.match_rules(["bsd-grant", "all-rights"] * 100_000 + ["bsd-names"]) == ["BSD-2-Clause", "BSD-3-Clause"]
+    assert time.monotonic() - begin < 5
+
+
 def test_page_text_without_site_template(spark):
     def page(i: int, body: str) -> tuple:
         return i, f"https://a.example/{i}", f"<body><div>Shop &amp; save<p>today</div>{body}</body>"
