@@ -1,109 +1,119 @@
 """Carts kept current as cart events stream in.
 
-State per session: the position (ts, event_id) of its last clear, the last
-remove position per product, and the add events after both.  Events can
-arrive late or twice: a late event takes its place by position, a repeat
-is recognized by its event id, and nothing older than the last clear needs
-to be kept.  Every batch emits the whole cart of each session it touched;
-an emptied cart is emitted as one marker row with a NULL product.  No
-watermark or timeout drops events.
+Keyed state per session: the position (ts, event_id) of its last clear, and a
+map with one entry per product: the position of its last remove and the adds
+after it.  Events can arrive late or twice: a late event takes its place by
+position, a repeat is recognized by its event id, and nothing older than the
+last clear is kept.  A batch reads, writes and emits only the products that its
+events touch; a product that left the cart is emitted with a NULL quantity.
+No watermark or timeout drops events.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..session import new_run_dir, ship_package
 from .sources import batch_path, write_once, run_available, table_stream
 
 CART_SCHEMA = "session_id long, product_id long, qty long"
-STATE_SCHEMA = "clear_ts long, clear_id long, removes string, adds string"
-
-
-def _position(ts, event_id) -> tuple[int, int]:
-    return (int(pd.Timestamp(ts).value // 1000), int(event_id))
-
-
-def fold_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a session's new events into its state and emit its cart."""
-    (session_id,) = key
-    if state.exists:
-        clear_ts, clear_id, removes_json, adds_json = state.get
-        last_clear = (clear_ts, clear_id) if clear_ts is not None else None
-        removes = {int(k): tuple(v) for k, v in json.loads(removes_json).items()}
-        adds = {int(k): tuple(v) for k, v in json.loads(adds_json).items()}
-    else:
-        last_clear, removes, adds = None, {}, {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            pos = _position(row.ts, row.event_id)
-            if last_clear is not None and pos <= last_clear:
-                continue
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A position before all events.
+NEVER = (-2 ** 63, -2 ** 63)
+
+
+class CartLines(StatefulProcessor):
+    """Merges a session's new events into its cart lines."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.cleared = handle.getValueState("cleared", "ts long, event_id long")
+        self.lines = handle.getMapState(
+            "lines", "product_id long",
+            "removed_ts long, removed_id long, adds array<struct<ts: long, event_id: long, qty: long>>")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        last_clear = before = tuple(self.cleared.get() or NEVER)
+        changes: dict[int, tuple[dict, list]] = {}  # by product: adds by event id, removes
+        for row in rows:
+            position = (row.ts, row.event_id)
             if row.op == "clear":
-                last_clear = pos
-            elif row.op == "remove" and not pd.isna(row.product_id):
-                pid = int(row.product_id)
-                if pid not in removes or pos > tuple(removes[pid]):
-                    removes[pid] = pos
-            elif row.op == "add" and not pd.isna(row.product_id):
-                qty = 1 if pd.isna(row.qty) else int(row.qty)
-                adds[int(row.event_id)] = (pos[0], pos[1], int(row.product_id), qty)
-    # Compact: drop what the last clear or a later remove has cancelled.
-    if last_clear is not None:
-        removes = {p: r for p, r in removes.items() if tuple(r) > last_clear}
-    kept = {}
-    for eid, (ts, ev, pid, qty) in adds.items():
-        pos = (ts, ev)
-        if last_clear is not None and pos <= last_clear:
-            continue
-        if pid in removes and pos <= tuple(removes[pid]):
-            continue
-        kept[eid] = (ts, ev, pid, qty)
-    state.update((last_clear[0] if last_clear else None, last_clear[1] if last_clear else None,
-                  json.dumps({str(k): list(v) for k, v in removes.items()}),
-                  json.dumps({str(k): list(v) for k, v in kept.items()})))
-    cart: dict[int, int] = {}
-    for _, _, pid, qty in kept.values():
-        cart[pid] = cart.get(pid, 0) + qty
-    if cart:
-        yield pd.DataFrame({"session_id": [session_id] * len(cart), "product_id": list(cart),
-                            "qty": list(cart.values())})
-    else:
-        yield pd.DataFrame({"session_id": [session_id], "product_id": [None], "qty": [None]})
+                last_clear = max(last_clear, position)
+            elif row.product_id is not None:
+                adds, removes = changes.setdefault(row.product_id, ({}, []))
+                if row.op == "add":
+                    adds[row.event_id] = (*position, 1 if row.qty is None else row.qty)
+                elif row.op == "remove":
+                    removes.append(position)
+        touched = set(changes)
+        if last_clear > before:
+            self.cleared.update(last_clear)
+            touched.update(product for (product,) in list(self.lines.keys()))
+        for product in touched:
+            qty = self._merge(product, last_clear, *changes.get(product, ({}, [])))
+            yield Row(session_id=key[0], product_id=product, qty=qty)
+
+    def _merge(self, product: int, last_clear: tuple, adds: dict, removes: list) -> int | None:
+        """Store a product's line and return its quantity, None without one."""
+        stored = self.lines.getValue((product,))
+        removed = NEVER
+        if stored is not None:
+            removed = (stored[0], stored[1])
+            adds = {a[1]: tuple(a) for a in stored[2]} | adds
+        removed = max([removed, *removes])
+        kept = [add for add in adds.values() if add[:2] > max(removed, last_clear)]
+        if kept or removed > last_clear:
+            self.lines.updateValue((product,), (*removed, kept))
+        elif stored is not None:
+            self.lines.removeKey((product,))
+        return sum(add[2] for add in kept) if kept else None
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, as maps need it."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def start_cart_stream(spark: SparkSession, events_path: str, out_dir: str,
                       max_files_per_trigger: int | None = None):
-    """Start the stream; emitted carts land under ``out_dir/cart_updates``."""
+    """Start the stream; changed cart lines land under ``out_dir/cart_updates``."""
     ship_package(spark)
     events = table_stream(spark, events_path, "cart_event", max_files_per_trigger)
-    carts = (events.groupBy("session_id")
-             .applyInPandasWithState(fold_session, CART_SCHEMA, STATE_SCHEMA, "update",
-                                     GroupStateTimeout.NoTimeout))
+    lines = (events.withColumn("ts", F.unix_micros("ts")).groupBy("session_id")
+             .transformWithState(CartLines(), CART_SCHEMA, "Update", "None"))
     updates = os.path.join(out_dir, "cart_updates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, batch_path(updates, batch_id))
 
-    return (carts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-            .trigger(availableNow=True).start())
+    with _keyed_state(spark):
+        return (lines.writeStream.outputMode("update").foreachBatch(write)
+                .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+                .trigger(availableNow=True).start())
 
 
 def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest emitted cart of every session, empty carts dropped."""
+    """Latest emitted quantity of every cart line that is still there."""
     updates = spark.read.parquet(os.path.join(out_dir, "cart_updates"))
-    latest = updates.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
-    return (updates.join(latest, ["session_id", "batch_id"])
-            .where(F.col("product_id").isNotNull())
-            .select("session_id", "product_id", F.col("qty").cast("bigint").alias("qty")))
+    return (updates.groupBy("session_id", "product_id")
+            .agg(F.max_by("qty", "batch_id").alias("qty")).where(F.col("qty").isNotNull()))
 
 
 def cart_state_stream(spark: SparkSession, root: str, out_dir: str | None = None,
