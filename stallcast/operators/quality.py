@@ -7,6 +7,7 @@ reference checks first find the *missing values* (distinct child values
 that the parent lacks) and only then go back to the child rows, so a hot
 foreign-key value is collapsed map-side instead of being shuffled row by
 row, and the missing values are broadcast once their measured size is small.
+Key checks do the same with the hashes of keys that occur twice.
 """
 
 from __future__ import annotations
@@ -59,24 +60,49 @@ def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _has_key(key: tuple[str, ...]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+
+
+def repeated_key_rows(tables: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], DataFrame]]:
+    """(table, key, the rows whose key may be repeated) of every unique key.
+
+    Hashes of the keys are counted first and those that occur twice written,
+    in one job for all keys.  If they are few, they are sent to the rows, so
+    only rows that share a hash are left to compare."""
+    keys = [(name, key) for name in tables for key in UNIQUE_KEYS[name]]
+    hashes = reduce(DataFrame.unionByName, [
+        tables[name].where(_has_key(key)).groupBy(F.xxhash64(*key).alias("_hash"))
+        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(F.lit(i).alias("_key"), "_hash")
+        for i, (name, key) in enumerate(keys)])
+    spark = hashes.sparkSession
+    hashes = materialize(spark, hashes, new_run_dir(spark, "repeated-keys"))
+    small = fits_broadcast(hashes)
+    found = []
+    for i, (name, key) in enumerate(keys):
+        rows = tables[name].where(_has_key(key))
+        if small:
+            repeated = hashes.where(F.col("_key") == i).select("_hash")
+            rows = rows.join(F.broadcast(repeated), F.xxhash64(*key) == repeated["_hash"], "left_semi")
+        found.append((name, key, rows))
+    return found
+
+
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by more than one row, with how many rows and how many
     distinct rows hold them.  Exact copies collapse in a first, map-side
     combined aggregation; NULL key values are not reported."""
     parts = []
-    for name, df in tables.items():
-        for key in UNIQUE_KEYS[name]:
-            copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            value = F.concat_ws(":", *[F.col(c).cast("string") for c in key])
-            parts.append(copies.where(present)
-                         .groupBy(value.alias("key_value"))
-                         .agg(F.sum("_copies").alias("rows"),
-                              F.count(F.lit(1)).alias("distinct_rows"))
-                         .where(F.col("rows") > 1)
-                         .select(F.lit(name).alias("table_name"),
-                                 F.lit(",".join(key)).alias("key_columns"),
-                                 "key_value", "rows", "distinct_rows"))
+    for name, key, rows in repeated_key_rows(tables):
+        value = F.concat_ws(":", *[F.col(c).cast("string") for c in key])
+        parts.append(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                     .groupBy(value.alias("key_value"))
+                     .agg(F.sum("_copies").alias("rows"),
+                          F.count(F.lit(1)).alias("distinct_rows"))
+                     .where(F.col("rows") > 1)
+                     .select(F.lit(name).alias("table_name"),
+                             F.lit(",".join(key)).alias("key_columns"),
+                             "key_value", "rows", "distinct_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -64,3 +64,14 @@ def test_every_rule_catches_its_violation(spark):
 
 def test_clean_tables_pass(spark):
     assert quality.audit_details(_tables(spark, False)).count() == 0
+
+
+def test_repeated_keys_are_found_with_and_without_a_broadcast(spark, monkeypatch):
+    tables = _tables(spark, True)
+    few = {name: rows.count() for name, key, rows in quality.repeated_key_rows(tables) if key != ("email",)}
+    assert few == {"shopper": 2, "merchant": 2, "market_day": 0, "product": 2, "attendance": 2, "order_header": 2,
+                   "order_line": 2}
+    found = sorted(map(tuple, quality.duplicate_keys(tables).collect()))
+    assert ("attendance", "vendor_id,market_id", "1:1", 2, 1) in found and len(found) == 7
+    monkeypatch.setattr(quality, "fits_broadcast", lambda df: False)
+    assert sorted(map(tuple, quality.duplicate_keys(tables).collect())) == found
