@@ -14,10 +14,17 @@ every product does not scale, so terms are split three ways:
 * terms made only of wildcards (or empty) match nearly every product, so
   their pairs are the answer itself: they are counted, broadcast, and
   checked against every product.
+
+The catalog's grams can be kept in a stored index.  Changes of the catalog add
+the grams of new and renamed products to it; what it still holds of old names
+only gives candidates that the pattern check turns down.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +60,33 @@ def _grams(col: Column, size: int) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_grams(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """Rows (product_id, size, gram): the distinct grams of each product's
+    name and vendor in lower case."""
+    lname, lvendor = F.lower("name"), F.lower("vendor")
+    return reduce(DataFrame.unionByName, [
+        catalog.select("product_id", F.lit(size).alias("size"), F.explode(
+            F.array_union(_grams(lname, size), _grams(lvendor, size))).alias("gram")) for size in sizes])
+
+
+def unindexed_products(catalog: DataFrame, index: DataFrame) -> DataFrame:
+    """What an index lacks: for each product that is new or has another name or
+    vendor, its grams of all sizes, and a row of size 0 that stands for the
+    names indexed."""
+    names = F.sha2(F.concat_ws("\n", F.octet_length("name"), "name", "vendor"), 256)
+    known = index.where(F.col("size") == 0).select("product_id", F.col("gram").alias("_names"))
+    new = catalog.select("product_id", "name", "vendor", names.alias("_names")).join(
+        known, ["product_id", "_names"], "left_anti")
+    return catalog_grams(new, range(1, MIN_FRAGMENT + 1)).unionByName(
+        new.select("product_id", F.lit(0).alias("size"), F.col("_names").alias("gram")))
+
+
+def match_terms(terms: DataFrame, catalog: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """(term, product_id) for every product whose name or vendor matches.
 
     ``terms`` holds distinct ``term`` values; ``catalog`` product_id, name,
-    vendor (and any other columns, carried through).
+    vendor (and any other columns, carried through).  ``index`` holds the grams
+    of all its products, and maybe older ones; without it they are computed.
     """
     terms = (terms.where(F.col("term").isNotNull())
              .withColumn("_frag", F.lower(required_fragment(F.col("term"))))
@@ -74,12 +103,8 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     sizes = sorted(r[0] for r in selective.select("_size").distinct().collect())
     found = None
     if sizes:
-        lname, lvendor = F.lower("name"), F.lower("vendor")
-        grams = None
-        for size in sizes:
-            part = catalog.select("product_id", F.lit(size).alias("_size"), F.explode(
-                F.array_union(_grams(lname, size), _grams(lvendor, size))).alias("_g"))
-            grams = part if grams is None else grams.unionByName(part)
+        grams = catalog_grams(catalog, sizes) if index is None else index.where(F.col("size").isin(sizes))
+        grams = grams.select("product_id", F.col("size").alias("_size"), F.col("gram").alias("_g"))
         freq = grams.groupBy("_size", "_g").agg(F.count(F.lit(1)).alias("_n"))
         term_grams = None
         for size in sizes:
@@ -89,8 +114,10 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
         rarest = (term_grams.join(freq, ["_size", "_g"], "left")
                   .groupBy("term", "_size")
                   .agg(F.min_by("_g", F.coalesce(F.col("_n"), F.lit(0))).alias("_g")))
-        candidates = (rarest.join(grams, ["_size", "_g"]).select("term", "product_id")
-                      .join(selective.select("term", "_pattern"), "term")
+        pairs = rarest.join(grams, ["_size", "_g"]).select("term", "product_id")
+        if index is not None:
+            pairs = pairs.distinct()  # an old and a new name may share the gram
+        candidates = (pairs.join(selective.select("term", "_pattern"), "term")
                       .join(catalog, "product_id"))
         found = hit(candidates)
     # Terms made only of wildcards match nearly every product: the pairs are
@@ -101,16 +128,18 @@ def match_terms(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     return out if found is None else found.select(*cols).unionByName(out)
 
 
-def search_products(search_log: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:
+def search_products(search_log: DataFrame, product: DataFrame, merchant: DataFrame,
+                    index: DataFrame | None = None) -> DataFrame:
     """Every distinct logged term with the catalog products it matches."""
     terms = search_log.select("term").distinct()
-    return match_terms(terms, catalog_with_vendor(product, merchant)).select(
+    return match_terms(terms, catalog_with_vendor(product, merchant), index).select(
         "term", "product_id", "name", "current_price", "vendor")
 
 
-def search_hit_counts(search_log: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:
+def search_hit_counts(search_log: DataFrame, product: DataFrame, merchant: DataFrame,
+                      index: DataFrame | None = None) -> DataFrame:
     """Number of matching products for every logged search (0 if none)."""
-    counts = (search_products(search_log, product, merchant)
+    counts = (search_products(search_log, product, merchant, index)
               .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))
     return (search_log.join(splittable(counts), "term", "left")
             .select("search_id", "session_id", "term",

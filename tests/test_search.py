@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 from stallcast.operators.search import match_terms
+from stallcast.plans.search import update_index
 
 # Made-up catalog and terms for the test.
 CATALOG = [
@@ -54,3 +55,16 @@ def test_matches_brute_force(spark):
     assert got == want
     assert ("", 1) in got and ("r_e", 1) in got and ("\\r", 1) in got and ("%", 1) in got
     assert ("jam\\%", 4) in got and ("jam\\%", 3) not in got
+
+
+def test_stored_index_follows_the_catalog(spark, tmp_path):
+    terms = spark.createDataFrame([(t,) for t in TERMS], "term string")
+    renamed = [(1, "Rye Roll", "South Bakery"), (12, "New Berry", "Hive"), *CATALOG[3:]]  # 2 and 3 are gone
+    written = []
+    for rows in (CATALOG, renamed, renamed, CATALOG):
+        catalog = spark.createDataFrame(rows, "product_id long, name string, vendor string")
+        index = update_index(spark, catalog, str(tmp_path / "index"))
+        written.append({(r.batch_id, r.product_id) for r in index.where("size = 0").collect()})
+        assert sorted(match_terms(terms, catalog, index).collect()) == sorted(match_terms(terms, catalog).collect())
+    first = {(0, product) for product, _, _ in CATALOG}
+    assert written == [first] + [first | {(1, 1), (1, 12)}] * 3  # only changed products, each name once
