@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallcast.operators import sales
 from stallcast.plans import forecast, quality, reports
 
 from .conftest import data_dir
@@ -33,7 +35,9 @@ def _shuffles_of(df, column: str) -> int:
 
 @pytest.mark.parametrize("job", [reports.best_sellers, reports.revenue_by_weather, reports.vendor_leaderboard,
                                  forecast.demand_history])
-def test_order_lines_are_shuffled_once(no_broadcasts, job):
+def test_order_lines_are_shuffled_once(no_broadcasts, monkeypatch, job):
+    # Ranks start from a checkpoint, which would hide the plan before it.
+    monkeypatch.setattr(sales, "with_position", lambda df, order: df.withColumn("position", F.lit(1)))
     assert _shuffles_of(job(no_broadcasts, data_dir("sf0.001")), "item_no") == 1
 
 
