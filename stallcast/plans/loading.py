@@ -12,11 +12,12 @@ from ..functions.ids import assign_ids, high_water_mark
 from ..operators import loading
 from ..session import new_run_dir
 from ..sources.schemas import LOAD_ORDER, PRIMARY_KEYS
-from ..sources.tables import Tables, materialize, path_exists, table_path, write_marks
+from ..sources.tables import Tables, materialize, path_exists, table_path, write_bucketed, write_marks
 from .common import item_no_mark, order_id_mark
 
 
-def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None = None) -> DataFrame:
+def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None = None,
+                       bucketed: bool = False) -> DataFrame:
     """Load the seven core tables from ``raw_root`` into ``out_dir``.
 
     Per table, parents first: typed read (a missing declared column fails,
@@ -24,8 +25,10 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
     rows breaking a row rule, sharing a key or referencing a key absent
     from the parent's accepted rows are quarantined with every rule they
     break, and the rest are written as the accepted table.  Id high-water
-    marks are recorded for later inserts.  Returns one row per table with
-    rows_read, repeats, rejected and accepted.
+    marks are recorded for later inserts.  With ``bucketed``, orders and their
+    lines are stored in buckets by order, so reports join them without a
+    shuffle.  Returns one row per table with rows_read, repeats, rejected and
+    accepted.
     """
     out_dir = out_dir or new_run_dir(spark, "load")
     accepted: dict[str, DataFrame] = {}
@@ -38,7 +41,10 @@ def load_market_tables(spark: SparkSession, raw_root: str, out_dir: str | None =
                               os.path.join(out_dir, "_checked", table))
         good = checked.where(F.size("rules") == 0).drop("_copies", "rules")
         bad = checked.where(F.size("rules") > 0).drop("_copies")
-        accepted[table] = materialize(spark, good, os.path.join(out_dir, "accepted", f"{table}.parquet"))
+        if bucketed and table in ("order_header", "order_line"):
+            accepted[table] = write_bucketed(good, os.path.join(out_dir, "accepted"), table, "order_id")
+        else:
+            accepted[table] = materialize(spark, good, os.path.join(out_dir, "accepted", f"{table}.parquet"))
         bad.write.parquet(os.path.join(out_dir, "quarantine", f"{table}.parquet"))
         key = PRIMARY_KEYS[table][0]
         # Counts and the id high-water mark of the accepted rows in one pass.

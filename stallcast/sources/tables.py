@@ -7,6 +7,7 @@ pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,41 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table from ``root`` with its declared schema, in buckets if it
+    was written so."""
+    path = table_path(root, name)
+    if path_exists(spark, os.path.join(root, BUCKETS, name)):
+        stored = spark.read.parquet(os.path.join(root, BUCKETS, name)).first()
+        table = _bucketed_name(path)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name])
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY ({stored['key']}) "
+                  f"INTO {stored['n']} BUCKETS LOCATION '{location}'")
+        return spark.table(table)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+BUCKETS = "buckets"
+
+
+def _bucketed_name(path: str) -> str:
+    return f"bucketed_{hashlib.md5(path.encode()).hexdigest()}"
+
+
+def write_bucketed(df: DataFrame, root: str, name: str, key: str) -> DataFrame:
+    """Write a new table in ``root`` in buckets by ``key``, as many as the
+    session has shuffle partitions, and read it back.
+
+    With the same number of shuffle partitions, later jobs join such tables by
+    their key without a shuffle; with another number they shuffle as usual.
+    """
+    spark, path = df.sparkSession, table_path(root, name)
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, key).write.bucketBy(n, key).option("path", path).saveAsTable(_bucketed_name(path)))
+    spark.createDataFrame([(key, n)], "key string, n int").write.parquet(os.path.join(root, BUCKETS, name))
+    return read_table(spark, root, name)
 
 
 class Tables:

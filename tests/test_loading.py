@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallcast.operators.loading import MissingColumnError, typed_read
+from stallcast.operators.sales import ordered_lines
 from stallcast.plans import loading, quality
+from stallcast.sources.tables import Tables, write_bucketed
 
 from .conftest import data_dir
 
@@ -24,6 +26,30 @@ def test_market_tables_load(spark, tmp_path):
     assert audit == []
 
 
+def test_bucketed_orders_are_joined_without_a_shuffle(spark, tmp_path):
+    plain, out = str(tmp_path / "plain"), str(tmp_path / "it's bucketed")
+    loading.load_market_tables(spark, data_dir("sf0.001"), plain)
+    loading.load_market_tables(spark, data_dir("sf0.001"), out, bucketed=True)
+    for table in spark.catalog.listTables():  # as in a new session; the files stay
+        if table.name.startswith("bucketed_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {}
+        for root in (plain, out):
+            t = Tables(spark, f"{root}/accepted")
+            lines = ordered_lines(t.order_line, t.order_header)
+            exchanges = lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+            found[root] = exchanges, sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found[plain][0] == 2 and found[out][0] == 0
+    assert found[plain][1] == found[out][1] != []
+    with pytest.raises(FileExistsError):
+        write_bucketed(t.order_line, f"{out}/accepted", "order_line", "order_id")
+
+
 def test_feed_is_loaded_once(spark, tmp_path):
     out = str(tmp_path / "feed")
     first = loading.load_order_feed(spark, data_dir("sf0.001"), out)
