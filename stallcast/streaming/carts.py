@@ -1,112 +1,58 @@
 """Carts kept current as cart events stream in.
 
-Keyed state per session: the position (ts, event_id) of its last clear, and a
-map with one entry per product: the position of its last remove and the adds
-after it.  Events can arrive late or twice: a late event takes its place by
-position, a repeat is recognized by its event id, and nothing older than the
-last clear is kept.  A batch reads, writes and emits only the products that its
-events touch; a product that left the cart is emitted with a NULL quantity.
-No watermark or timeout drops events.
+Every batch is logged by session.  The carts of the sessions that it touches
+are folded again from all their events, exactly as the batch job folds them: a
+late event takes its place by position (ts, event_id), and a repeat counts
+once.  A batch emits only the products that its events touch; a product that
+left the cart is emitted with a NULL quantity.  No watermark or timeout drops
+events.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from ..session import new_run_dir, ship_package
-from .sources import batch_path, write_once, run_available, table_stream
-
-CART_SCHEMA = "session_id long, product_id long, qty long"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# A position before all events.
-NEVER = (-2 ** 63, -2 ** 63)
-
-
-class CartLines(StatefulProcessor):
-    """Merges a session's new events into its cart lines."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.cleared = handle.getValueState("cleared", "ts long, event_id long")
-        self.lines = handle.getMapState(
-            "lines", "product_id long",
-            "removed_ts long, removed_id long, adds array<struct<ts: long, event_id: long, qty: long>>")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        last_clear = before = tuple(self.cleared.get() or NEVER)
-        changes: dict[int, tuple[dict, list]] = {}  # by product: adds by event id, removes
-        for row in rows:
-            position = (row.ts, row.event_id)
-            if row.op == "clear":
-                last_clear = max(last_clear, position)
-            elif row.product_id is not None:
-                adds, removes = changes.setdefault(row.product_id, ({}, []))
-                if row.op == "add":
-                    adds[row.event_id] = (*position, 1 if row.qty is None else row.qty)
-                elif row.op == "remove":
-                    removes.append(position)
-        touched = set(changes)
-        if last_clear > before:
-            self.cleared.update(last_clear)
-            touched.update(product for (product,) in list(self.lines.keys()))
-        for product in touched:
-            qty = self._merge(product, last_clear, *changes.get(product, ({}, [])))
-            yield Row(session_id=key[0], product_id=product, qty=qty)
-
-    def _merge(self, product: int, last_clear: tuple, adds: dict, removes: list) -> int | None:
-        """Store a product's line and return its quantity, None without one."""
-        stored = self.lines.getValue((product,))
-        removed = NEVER
-        if stored is not None:
-            removed = (stored[0], stored[1])
-            adds = {a[1]: tuple(a) for a in stored[2]} | adds
-        removed = max([removed, *removes])
-        kept = [add for add in adds.values() if add[:2] > max(removed, last_clear)]
-        if kept or removed > last_clear:
-            self.lines.updateValue((product,), (*removed, kept))
-        elif stored is not None:
-            self.lines.removeKey((product,))
-        return sum(add[2] for add in kept) if kept else None
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def _keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, as maps need it."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
+
+from ..operators.carts import cart_state
+from ..session import new_run_dir
+from .sources import KeyedLog, batch_path, run_available, table_stream, write_once
+
+# Sessions in a block of the log.
+BLOCK = 1 << 20
+LINE = ["session_id", "product_id"]
+
+
+def changed_lines(log: KeyedLog, batch_id: int) -> DataFrame:
+    """Lines that a logged batch touches, with their quantity after it: those
+    of its own events, and the whole cart of a session that it clears."""
+    events = log.of(log.keys(batch_id), batch_id)
+    new = events.where(F.col("batch_id") == batch_id)
+    cleared = new.where("op = 'clear'").select("session_id").distinct()
+    touched = new.where("op <> 'clear'").select(LINE).unionByName(
+        events.where("op = 'add'").join(cleared, "session_id", "left_semi").select(LINE))
+    carts = cart_state(events).select(*LINE, "qty")
+    return (touched.where("product_id IS NOT NULL").select(*LINE, F.lit(None).cast("bigint").alias("qty"))
+            .unionByName(carts.withColumn("_cart", F.lit(True)), allowMissingColumns=True)
+            .groupBy(LINE).agg(F.max("qty").alias("qty"), F.count_if(F.col("_cart").isNull()).alias("_touched"))
+            .where("_touched > 0").drop("_touched"))
 
 
 def start_cart_stream(spark: SparkSession, events_path: str, out_dir: str,
                       max_files_per_trigger: int | None = None):
     """Start the stream; changed cart lines land under ``out_dir/cart_updates``."""
-    ship_package(spark)
-    events = table_stream(spark, events_path, "cart_event", max_files_per_trigger)
-    lines = (events.withColumn("ts", F.unix_micros("ts")).groupBy("session_id")
-             .transformWithState(CartLines(), CART_SCHEMA, "Update", "None"))
+    log = KeyedLog(spark, os.path.join(out_dir, "log"), "cart_event", "session_id", BLOCK)
     updates = os.path.join(out_dir, "cart_updates")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, batch_path(updates, batch_id))
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        write_once(changed_lines(log, batch_id), batch_path(updates, batch_id))
 
-    with _keyed_state(spark):
-        return (lines.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-                .trigger(availableNow=True).start())
+    return (table_stream(spark, events_path, "cart_event", max_files_per_trigger)
+            .writeStream.foreachBatch(fold)
+            .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+            .trigger(availableNow=True).start())
 
 
 def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:
