@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import with_position
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import broadcast_if_small, dealt_by
 from ..functions.money import average_half_away
 from ..session import new_run_dir
 from ..sources.tables import materialize
@@ -32,11 +32,11 @@ def ordered_lines(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
     Columns: order_id, market_id, product_id, qty, revenue (qty * price paid).
     """
     # One shuffle by order serves both the de-duplication and the join.
-    lines = (order_line.where(F.col("qty") > 0)
-             .select("item_no", "order_id", "product_id", "purchase_price", "qty")
-             .repartition("order_id").distinct())
-    headers = order_header.select("order_id", "market_id").repartition("order_id").distinct()
-    return (lines.join(headers, "order_id")
+    lines, headers = dealt_by(
+        "order_id", order_line.where(F.col("qty") > 0)
+        .select("item_no", "order_id", "product_id", "purchase_price", "qty"),
+        order_header.select("order_id", "market_id"), rows=order_line.count())
+    return (lines.distinct().join(headers.distinct(), "order_id")
             .select("order_id", "market_id", "product_id", "qty",
                     (F.col("qty") * F.col("purchase_price")).alias("revenue")))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallcast.functions.asof import carry_forward_max
 from stallcast.functions.ids import with_position
+from stallcast.functions.joins import dealt_by
 from stallcast.functions.money import average_half_away, price_text_cents, valid_price_cents
 from stallcast.operators.forecast import round_one_decimal
 
@@ -125,3 +126,12 @@ def test_positions_with_mostly_empty_partitions(spark):
     assert [k for _, k, _ in got] == sorted(k for k, _ in [(i * 7 % 20, i) for i in range(20)])
     empty = with_position(df.where("k < 0"), ["k"])
     assert empty.count() == 0 and "position" in empty.columns
+
+
+def test_large_tables_are_dealt_into_bounded_partitions(spark):
+    large = spark.range(4000).withColumn("k", F.col("id") % 1000)
+    other = spark.range(1000).withColumnRenamed("id", "k")
+    lines, headers = dealt_by("k", large, other, rows=4000, rows_per_task=100)
+    assert lines.rdd.getNumPartitions() == headers.rdd.getNumPartitions() == 40
+    assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) < 300
+    assert lines.join(headers, "k").count() == 4000
