@@ -1,16 +1,16 @@
 """Personal data: patterns, and terms that give it away.
 
-Patterns find email addresses, IP addresses, card and phone numbers.  Terms
-near such an entity can disclose it even after it is masked.  How strongly
-they do is estimated from co-occurrence in the whole corpus: of the documents
-with a term, the share in which it stands near the entity says how many bits
-of uncertainty about the entity remain once the term is seen.  Terms that
-leave almost none are removed, terms that leave little are generalised to
-their kind, and only in documents that hold the entity.
-
-Only terms within ``NEAR`` characters of an entity count, so the work grows
-with the number of entities, not with pairs inside a document.  All steps are
-DataFrame expressions.
+Patterns find email addresses, IP addresses, card and phone numbers.  Terms in
+a document with such an entity can disclose it even after it is masked.  How
+strongly they do is estimated from co-occurrence in the whole corpus: of the
+documents with a term, the share that hold the entity says how many bits of
+uncertainty about the entity remain once the term is seen.  Terms that leave
+almost none are removed, terms that leave little are generalised to their
+kind: everywhere in the documents that hold the entity, and only there.
+
+Entities in too few documents, and terms in too many for an entity, can leave
+no such pair.  They are dropped before terms and entities of a document are
+paired.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallcast.llm.common import let, read_corpus, small_side, written
 
-# Characters on either side of an entity in which terms count as near it.
+# Characters on either side of an entity that are its surroundings.
 NEAR = 80
-# A term needs this many different surroundings near an entity as evidence.
+# A term needs this many different documents with an entity as evidence.
 LEAST_EVIDENCE = 3
 # Bits of uncertainty about the entity that a term must leave.
 REMOVE_BELOW, GENERALISE_BELOW = 0.5, 1.5
@@ -103,41 +103,68 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(TERM), F.lit(0)))
 
 
-def _near_entities(based: DataFrame) -> DataFrame:
-    """Terms near each entity: doc_id, entity, around (a hash of the entity's
-    surroundings), term, start, end."""
-    entity = based.select("doc_id", "text", F.explode("spans").alias("s"))
-    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    begin = F.greatest(F.col("s.start") + 1 - NEAR, F.lit(0))
+def _entities(based: DataFrame) -> DataFrame:
+    """The entities of each document: doc_id, entity, around (a hash of its
+    surroundings), sketch (the least hash of the document's terms, which near
+    copies mostly share)."""
+    sketch = F.array_min(F.transform(_terms(F.col("text")), lambda t: F.xxhash64(t)))
+    entity = based.where(F.size("spans") > 0).select("doc_id", "text", sketch.alias("sketch"), "spans").select(
+        "doc_id", "text", "sketch", F.explode("spans").alias("s"))
+    begin = F.greatest(F.col("s.start") - NEAR, F.lit(0))
     value = F.when(F.col("s.kind") == "email", F.lower("s.value")).otherwise(
         F.when(F.col("s.kind") == "ip", F.col("s.value")).otherwise(_digits(F.col("s.value"))))
-    cut = entity.select(
-        "doc_id", F.concat("s.kind", F.lit(":"), value).alias("entity"), begin.alias("begin"),
-        F.substring(padded, begin + 1, F.col("s.end") + 1 + NEAR - begin).alias("snippet"))
-    return cut.select("doc_id", "entity", F.xxhash64("snippet").alias("around"), "begin",
-                      F.explode(_find(F.col("snippet"), TERM)).alias("t")).select(
-        "doc_id", "entity", "around", F.lower("t.value").alias("term"),
-        (F.col("begin") + F.col("t.start") - 1).alias("start"),
-        (F.col("begin") + F.col("t.end") - 1).alias("end"))
-
-
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Rows (entity, term, bits): terms that leave at most ``GENERALISE_BELOW``
-    bits of uncertainty about an entity, with document counts over all docs.
-
-    A term near other entities too is in at least those documents.  Where
-    these alone leave too many bits, the corpus need not be searched for it."""
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("around").alias("evidence"), F.count_distinct("doc_id").alias("together"),
-    ).where(F.col("evidence") >= LEAST_EVIDENCE)
-    least = near.groupBy("term").agg(F.count_distinct("doc_id").alias("n_docs"))
-    bits = F.log2(F.col("n_docs") / F.col("together"))
-    pairs = written(pairs.join(least, "term").where(bits <= GENERALISE_BELOW).drop("n_docs"), "term-pairs")
-    wanted = small_side(pairs.select("term").distinct(), F.octet_length("term") + 64)
+    around = F.xxhash64(F.substring("text", begin + 1, F.col("s.end") + NEAR - begin))
+    return (entity.select("doc_id", F.concat("s.kind", F.lit(":"), value).alias("entity"),
+                          around.alias("around"), "sketch")
+            .groupBy("doc_id", "entity").agg(F.min("around").alias("around"), F.min("sketch").alias("sketch")))
+
+
+def _evidence() -> Column:
+    """Different documents in a group: copies, which agree around the entity
+    and in most terms, count once."""
+    return F.greatest(F.count_distinct("around"), F.count_distinct("sketch"))
+
+
+def disclosing_terms(docs: DataFrame, based: DataFrame) -> DataFrame:
+    """Rows (doc_id, term, bits): terms of a document that leave at most
+    ``GENERALISE_BELOW`` bits of uncertainty about an entity in it, with
+    document counts over all docs."""
+    held = written(_entities(based), "entity-documents")
+    common = held.groupBy("entity").agg(_evidence().alias("evidence"), F.count("*").alias("holders")).where(
+        F.col("evidence") >= LEAST_EVIDENCE).select("entity", "holders")
+    common = written(common, "common-entities")
+    held = held.join(small_side(common, F.octet_length("entity") + 64), "entity")
+    terms = based.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.explode(_terms(F.col("text"))).alias("term")).distinct()
+    terms = written(terms, "document-terms")
+    wanted = written(terms.groupBy("term").count().where(F.col("count") >= LEAST_EVIDENCE).select("term"), "terms")
     present = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    counts = present.join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_docs"))
-    return pairs.join(counts, "term").select("entity", "term", bits.alias("bits")).where(
-        F.col("bits") <= GENERALISE_BELOW)
+    counts = written(present.join(small_side(wanted, F.octet_length("term") + 64), "term")
+                     .groupBy("term").agg(F.count("*").alias("n_docs")), "term-counts")
+    # An entity's documents bound those that it shares with a term.
+    rare = counts.where(F.col("n_docs") <= 2 ** GENERALISE_BELOW * (common.agg(F.max("holders")).first()[0] or 0))
+    both = held.join(terms.join(small_side(rare, F.octet_length("term") + 64), "term"), "doc_id").where(
+        F.col("n_docs") <= 2 ** GENERALISE_BELOW * F.col("holders"))
+    bits = F.log2(F.max("n_docs") / F.count("*"))
+    pairs = both.groupBy("entity", "term").agg(_evidence().alias("evidence"), bits.alias("bits")).where(
+        (F.col("evidence") >= LEAST_EVIDENCE) & (F.col("bits") <= GENERALISE_BELOW))
+    pairs = written(pairs.drop("evidence"), "term-pairs")
+    return both.select("doc_id", "entity", "term").join(pairs, ["entity", "term"]).groupBy("doc_id", "term").agg(
+        F.min("bits").alias("bits"))
+
+
+def _places(based: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Every place of the disclosing terms: doc_id, start, end, bits."""
+    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
+    found = F.regexp_extract_all(padded, F.lit(TERM), F.lit(0))
+    both = F.arrays_zip(F.slice(F.split(padded, TERM, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
+    so_far = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.length("t.gap") + F.length("t.value")).over(so_far).cast("int") - 1
+    return (based.join(disclosing.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .select("doc_id", F.posexplode(both).alias("pos", "t"))
+            .select("doc_id", F.lower("t.value").alias("term"), (end - F.length("t.value")).alias("start"),
+                    end.alias("end"))
+            .join(disclosing, ["doc_id", "term"]).select("doc_id", "start", "end", "bits"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -154,10 +181,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # Only documents with an entity keep their text for the terms around it.
     based = written(based.select("doc_id", "spans", F.when(F.size("spans") > 0, F.col("text"))
                                  .alias("text")), "entities")
-    near = written(_near_entities(based), "near-terms")
-    disclosing = written(disclosing_terms(texts, near), "disclosing-terms")
-    marks = (near.join(disclosing, ["entity", "term"])
-             .groupBy("doc_id", "start", "end").agg(F.min("bits").alias("bits"))
+    disclosing = written(disclosing_terms(texts, based), "disclosing-terms")
+    marks = (_places(based, disclosing)
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
                  "start", "end", F.when(F.col("bits") <= REMOVE_BELOW, "remove")
                  .otherwise("generalise").alias("action")))).alias("terms")))

@@ -69,6 +69,20 @@ def test_terms_that_disclose_an_address_are_removed_only_beside_it(spark, odd, e
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_terms_far_from_an_address_are_marked_everywhere(spark):
+    """Made-up pages with a name in the heading and its address in the footer."""
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(400)]
+    body = [" ".join(rnd.sample(words, 120)) for _ in range(4)]
+    pages = [f"By Zorblatt today\n{b}\nas Zorblatt said.\n{'=' * 90} write to joe@x.org" for b in body]
+    others = [f"By nobody today\n{' '.join(words)}\nas nobody said.\n{'=' * 90} write to us"] * 20
+    copies = [f"{body[0]} Quibblex writes from ann@x.org"] * 5  # one text is no evidence
+    found = personal_data.find_personal_data(docs(spark, *pages, *others, *copies)).orderBy("doc_id").collect()
+    for text, row in zip(pages + others + copies, found):
+        got = [(s.start, s.end, s.action) for s in row.spans if s.kind == "term"]
+        assert got == [(*m.span(), "remove") for m in re.finditer("Zorblatt", text)]
+
+
 def test_quality_statistics_match_a_plain_count(odd, empty):
     names = ["n_words", "word_chars", "n_dup_lines", "n_repeat_words"]
     for r in quality_rules.assess(odd, report=names).collect():
