@@ -119,6 +119,8 @@ def orphan_rows(tables: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame]
     The missing values of all references are written once, in one job, and
     sent to the child rows if they are few, so no child row is shuffled."""
     keys = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    if not keys:
+        return []
     missing = reduce(DataFrame.unionByName, [
         missing_values(tables[child], column, tables[parent], parent_key)
         .select(F.lit(i).alias("_key"), F.col("_v").cast("bigint").alias("_v"))
