@@ -7,6 +7,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stallcast.operators import backtest
 from stallcast.operators import forecast as fc
@@ -184,6 +185,19 @@ def test_restock_job_writes_model_metrics_and_forecast(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "forecast")).count() == report.count() > 0
 
 
+def test_forecast_of_a_catalog_in_one_partition_is_spread_over_tasks(spark):
+    effects = spark.createDataFrame([(1, 5.0, 6.0, 3)], "product_id long, alpha double, avg_qty double, markets long")
+    model = fc.DemandModel(fc.DEFAULT_SPEC, np.zeros(7), 2.0, effects, 3, 1, None)
+    product = spark.range(1, 101, 1, 1).withColumnRenamed("id", "product_id")
+    markets = spark.createDataFrame(
+        [(m, dt.date(2026, 7, m), "Sunny", False, "Riverside Park") for m in range(1, 11)],
+        "market_id long, market_date date, weather string, is_event boolean, location string")
+    scored = fc.predict_demand(model, product, markets, rows_per_task=50)
+    per_task = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) <= 200
+    assert scored.where("score = 5").count() == 10 and scored.where("score = 2").count() == 990
+
+
 def test_one_folder_holds_several_model_versions(spark, tmp_path):
     from stallcast.plans import forecast
 
