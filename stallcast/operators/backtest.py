@@ -15,14 +15,23 @@ import collections
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import spread
 from .forecast import (DEFAULT_SPEC, FeatureSpec, market_coefficients, product_baseline,
                        product_moments, product_sums)
 
+# Rows of sums, some 80 numbers each, that a task holds at once.
+SUMS_PER_TASK = 1 << 17
 
-def sums_over_time(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+
+def sums_over_time(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+                   rows_per_task: int = SUMS_PER_TASK) -> DataFrame:
     """Rows (product_id, market_date, before, after): the product's sums over
     the dates before this one, and with it.  One row per product and date on
-    which it sold."""
+    which it sold.
+
+    Nearly every training row has a date of its own, so summing before the
+    shuffle would save nothing and hold the sums of a whole file."""
+    features = spread(features, "product_id", features.count(), rows_per_task)
     daily = features.groupBy("product_id", "market_date").agg(*product_sums(spec))
     names = [c for c in daily.columns if c not in ("product_id", "market_date")]
     so_far = Window.partitionBy("product_id").orderBy("market_date").rowsBetween(

@@ -208,6 +208,16 @@ def test_one_folder_holds_several_model_versions(spark, tmp_path):
     assert sizes[0] == sizes[2] and min(sizes) > 8
 
 
+def test_sums_over_time_are_spread_over_tasks_by_product(spark):
+    features = spark.range(0, 2000, 1, 1).select(
+        (F.col("id") % 200).alias("product_id"), F.expr("date_add(DATE'2025-03-01', int(id DIV 200))").alias("market_date"),
+        *[F.lit(1).alias(c) for c in fc.DEFAULT_SPEC.columns()], F.lit(3).alias("total_qty"))
+    sums = backtest.sums_over_time(features, rows_per_task=100)
+    per_task = [r["count"] for r in sums.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) <= 400
+    assert sums.where("after.sy - before.sy = 3 AND after.n <= 10").count() == 2000
+
+
 def test_past_forecasts_match_a_dense_fit_on_earlier_markets(spark):
     rng = np.random.default_rng(11)
     days = [dt.date(2025, 3, 1) + dt.timedelta(days=7 * (i // 2)) for i in range(14)]
